@@ -67,7 +67,10 @@ class PartitionedTable:
     def replace(self, df: DataFrame) -> None:
         """Replace the partitions present in ``df``; others stay as they are.
         An empty ``df`` writes nothing."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Range-partition on the partition column so each date lands in a few
+        # large files (a big date spans several tasks, a small one shares one).
+        (df.repartitionByRange(self.partition_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
 
     def partitions(self) -> list[str]:
