@@ -18,14 +18,14 @@ includes the current row, and there is no warm-up period:
 ``indicators`` computes them over whatever rows it is given with one shuffle
 and sort on the symbol.  ``lookback_indicators`` computes, for every row at
 once, the values the daily job would produce when it only sees the bars of
-the trailing lookback window ending on that row's date.
+the trailing lookback window ending on that row's date, also with plain
+window aggregates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from marketlake.functions.numeric import PRICE_DECIMAL, safe_div
 from marketlake.schemas import BAR_VALUE_COLUMNS, INDICATOR_COLUMNS
@@ -36,8 +36,6 @@ RSI_ROWS = 14
 ZSCORE_ROWS = 30
 LOOKBACK_DAYS = 90
 
-_VOLUME_DECIMAL = DecimalType(38, 0)
-
 
 def _rsi(avg_gain: Column, avg_loss: Column) -> Column:
     return (F.when(avg_loss == 0, F.lit(100.0))
@@ -87,73 +85,56 @@ def lookback_indicators(bars: DataFrame, lookback_days: int = LOOKBACK_DAYS,
                         rsi_rows: int = RSI_ROWS, zscore_rows: int = ZSCORE_ROWS) -> DataFrame:
     """Indicators of every row as seen by a daily run on that row's date.
 
-    A daily run for date D reads only bars dated in [D - lookback_days, D].
-    Each row therefore carries its last ``max(frames)`` rows as a bounded
-    array (one sort on the symbol, no per-date jobs), drops the entries older
-    than its own lookback and evaluates the frames on what is left.  The
-    previous close of the oldest kept entry is outside that run's view, so
-    its change is NULL there, exactly as in the daily run.
+    A daily run for date D reads only the bars dated in [D - lookback, D].
+    With ``n`` such bars, a k-row frame either fits inside them (``n >= k``,
+    the full-history value is right) or covers exactly the bars of the
+    lookback window, which is a date-range frame.  The change of the oldest
+    bar in the window has no previous close in that run, so when the RSI
+    frame reaches it (``n <= rsi_rows``) its gain and loss count as 0.  All
+    of it is plain window aggregates on one sort by symbol, evaluated for
+    every date in one pass.
     """
-    depth = max(sma_short, sma_long, rsi_rows + 1, zscore_rows)
-    w = Window.partitionBy("symbol").orderBy("date")
-    point = F.struct(F.col("date").alias("d"), F.col("close").alias("c"),
-                     F.col("volume").alias("v"))
-    hist = F.collect_list(point).over(w.rowsBetween(-(depth - 1), Window.currentRow))
-    start = F.date_sub(F.col("date"), lookback_days)
-    kept = F.filter(F.col("_hist"), lambda p: p["d"] >= start)
-
-    def last(arr: Column, k: int) -> Column:
-        n = F.size(arr)
-        return F.slice(arr, F.greatest(n - k + 1, F.lit(1)), k)
-
-    def mean_close(arr: Column) -> Column:
-        # Exact decimal mean of the non-NULL closes, NULL when there are none.
-        zero = F.struct(F.lit(0).cast(PRICE_DECIMAL).alias("s"), F.lit(0).alias("n"))
-        acc = F.aggregate(
-            arr, zero,
-            lambda a, p: F.when(p["c"].isNull(), a).otherwise(
-                F.struct((a["s"] + p["c"].cast(PRICE_DECIMAL)).cast(PRICE_DECIMAL).alias("s"),
-                         (a["n"] + 1).alias("n"))))
-        return F.when(acc["n"] > 0, (acc["s"] / acc["n"])).cast("double")
-
-    def zscore(arr: Column) -> Column:
-        # Population mean and deviation of the non-NULL volumes, exact sums.
-        zero = F.struct(F.lit(0).cast(_VOLUME_DECIMAL).alias("s"),
-                        F.lit(0).cast(_VOLUME_DECIMAL).alias("q"), F.lit(0).alias("n"))
-        acc = F.aggregate(
-            arr, zero,
-            lambda a, p: F.when(p["v"].isNull(), a).otherwise(
-                F.struct((a["s"] + p["v"]).cast(_VOLUME_DECIMAL).alias("s"),
-                         (a["q"] + p["v"].cast(_VOLUME_DECIMAL) * p["v"]).cast(_VOLUME_DECIMAL)
-                         .alias("q"),
-                         (a["n"] + 1).alias("n"))))
-        n = acc["n"].cast("double")
-        mean = acc["s"].cast("double") / n
-        var = (acc["q"] * acc["n"] - acc["s"] * acc["s"]).cast("double") / (n * n)
-        sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-        return F.when(acc["n"] > 0, _zscore(F.col("volume"), mean, sd))
-
-    def changes(arr: Column) -> Column:
-        return F.transform(
-            arr, lambda p, i: F.when(i > 0, _pct_change(p["c"], arr[i - 1]["c"])))
-
-    def avg_sign(chg: Column, sign: float) -> Column:
-        total = F.aggregate(chg, F.lit(0.0),
-                            lambda a, x: a + F.coalesce(F.greatest(x * F.lit(sign), F.lit(0.0)),
-                                                        F.lit(0.0)))
-        return total / F.size(chg)
-
-    out = (bars
-           .withColumn("_hist", hist)
-           .withColumn("_kept", kept)
-           .withColumn("_chg", changes(F.col("_kept")))
-           .withColumn("_rchg", last(F.col("_chg"), rsi_rows)))
-    out = (out
-           .withColumn("pct_change", F.element_at(F.col("_chg"), -1))
-           .withColumn("sma_20", mean_close(last(F.col("_kept"), sma_short)))
-           .withColumn("sma_50", mean_close(last(F.col("_kept"), sma_long)))
-           .withColumn("rsi_14", _rsi(avg_sign(F.col("_rchg"), 1.0), avg_sign(F.col("_rchg"), -1.0)))
-           .withColumn("volume_zscore", zscore(last(F.col("_kept"), zscore_rows)))
+    # One ordering (days since epoch; one bar per symbol and day) serves both
+    # the row frames and the date-range frame, so all windows share a sort.
+    day = F.datediff(F.col("date"), F.lit("1970-01-01"))
+    w = Window.partitionBy("symbol").orderBy(day)
+    span = w.rangeBetween(-lookback_days, 0)
+
+    def frame(n: int):
+        return w.rowsBetween(-(n - 1), Window.currentRow)
+
+    close_dec = F.col("close").cast(PRICE_DECIMAL)
+    full_change = _pct_change(F.col("close"), F.lag("close").over(w))
+    base = (bars
+            .withColumn("_n", F.count(F.lit(1)).over(span))
+            .withColumn("_chg", full_change))
+    gain = F.greatest(F.col("_chg"), F.lit(0.0))
+    loss = F.greatest(-F.col("_chg"), F.lit(0.0))
+
+    def pick(n_rows: int, rows_value: Column, span_value: Column) -> Column:
+        return F.when(F.col("_n") >= n_rows, rows_value).otherwise(span_value)
+
+    def mean_dec(n_rows: int) -> Column:
+        return pick(n_rows, F.avg(close_dec).over(frame(n_rows)),
+                    F.avg(close_dec).over(span)).cast("double")
+
+    def rsi_mean(x: Column) -> Column:
+        # Inside the window, the oldest bar's change is unknown to the run.
+        span_sum = F.sum(x).over(span) - F.first(x).over(span)
+        return pick(rsi_rows + 1, F.avg(x).over(frame(rsi_rows)), span_sum / F.col("_n"))
+
+    vmean = pick(zscore_rows, F.avg("volume").over(frame(zscore_rows)),
+                 F.avg("volume").over(span))
+    vsd = pick(zscore_rows, F.stddev_pop("volume").over(frame(zscore_rows)),
+               F.stddev_pop("volume").over(span))
+    out = (base
+           .withColumn("pct_change", F.when(F.col("_n") >= 2, F.col("_chg")))
+           .withColumn("sma_20", mean_dec(sma_short))
+           .withColumn("sma_50", mean_dec(sma_long))
+           .withColumn("_g", rsi_mean(gain))
+           .withColumn("_l", rsi_mean(loss))
+           .withColumn("rsi_14", _rsi(F.col("_g"), F.col("_l")))
+           .withColumn("volume_zscore", _zscore(F.col("volume"), vmean, vsd))
            .withColumn("vwap_deviation", _vwap_deviation()))
     return out.select("symbol", "date", *BAR_VALUE_COLUMNS, *INDICATOR_COLUMNS)
 

@@ -60,12 +60,15 @@ class Accounts:
     # prices
     @cached_property
     def prices(self) -> DataFrame:
-        """Latest snapshot, one listing per symbol."""
-        return market.snapshot_one_listing(market.latest_snapshot(self.wh.mart))
+        """Latest snapshot, one listing per symbol.  It is one row per symbol
+        and feeds every valuation and alert branch, so it is cached once
+        instead of re-deriving the indicator history in each branch."""
+        return market.snapshot_one_listing(market.latest_snapshot(self.wh.mart)).cache()
 
     @cached_property
     def trends(self) -> DataFrame:
-        return market.recent_closes(self.wh.mart)
+        """Recent-close trends, one row per symbol (cached like ``prices``)."""
+        return market.recent_closes(self.wh.mart).cache()
 
     # valuations
     @cached_property
