@@ -60,8 +60,11 @@ _PUNCT_CLASS = "[" + "".join("\\" + ch for ch in EDGE_PUNCTUATION) + "]"
 
 
 def tokens(c: Column | str) -> Column:
-    """Split on white space and strip edge punctuation; empty tokens dropped."""
-    parts = F.split(strip_ws(col_(c)), rf"(?U){_WS}+")
-    stripped = F.transform(
-        parts, lambda t: F.regexp_replace(t, f"^{_PUNCT_CLASS}+|{_PUNCT_CLASS}+$", ""))
-    return F.filter(stripped, lambda t: t != "")
+    """Split on white space and strip edge punctuation; empty tokens dropped.
+
+    Edge punctuation is removed from the whole text in one regex pass (runs
+    of punctuation touching white space or the ends), then the text is split.
+    """
+    edges = (rf"(?U)(?:^|(?<={_WS})){_PUNCT_CLASS}+|{_PUNCT_CLASS}+(?=(?:{_WS}|$))")
+    stripped = F.regexp_replace(strip_ws(col_(c)), edges, "")
+    return F.filter(F.split(stripped, rf"(?U){_WS}+"), lambda t: t != "")

@@ -41,7 +41,9 @@ class Newsroom:
 
     @cached_property
     def tagged(self) -> DataFrame:
-        texts = news.story_text(self.items)
+        # Stories of a symbol request carry that symbol; only the general
+        # feed's stories need tagging.
+        texts = news.story_text(self.items.where(F.col("requested_symbol").isNull()))
         tags = text.tag_symbols(texts, self.vocab, id_col="_key", text_col="text")
         return texts.select(*news.KEY, "_key").join(tags, "_key").drop("_key")
 

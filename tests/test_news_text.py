@@ -75,7 +75,7 @@ def test_feed_sorts_unparsable_times_last(spark):
     assert out[2].published_at is None
 
 
-def test_similarity_matches_reference_examples():
+def test_similarity_known_values():
     assert ratio("telsa", "tesla") == pytest.approx(0.8)
     assert ratio("meat", "meta") == pytest.approx(0.75)
 
