@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from marketlake.functions.numeric import MONEY_DECIMAL, exact_product
+from marketlake.functions.numeric import MONEY_DECIMAL, exact_product, percent_of
 
 CENTS = DecimalType(30, 2)
 
@@ -34,8 +34,7 @@ def positions(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     value = exact_product(F.col("close"), F.col("shares"))
     cost = exact_product(F.col("avg_cost"), F.col("shares"))
     pnl = value - cost
-    pnl_pct = F.when(cost == 0, F.lit(0.0)).otherwise(
-        _round_dec(F.try_divide(pnl, cost) * 100, 2))
+    pnl_pct = percent_of(pnl, cost, 2)
     out = joined.select(
         "user_id", "symbol", "company_name", "sector", "shares", "avg_cost",
         F.col("close").alias("current_price"), F.col("pct_change").alias("daily_pct_change"),
@@ -61,7 +60,7 @@ def portfolio_totals(users: DataFrame, pos: DataFrame) -> DataFrame:
     j = users.join(agg, "user_id", "left")
     v = F.coalesce(F.col("_v"), F.lit(0).cast(CENTS))
     c = F.coalesce(F.col("_c"), F.lit(0).cast(CENTS))
-    pnl_pct = F.when(c == 0, F.lit(0.0)).otherwise(_round_dec(F.try_divide(v - c, c) * 100, 2))
+    pnl_pct = percent_of(v - c, c, 2)
     return j.select("user_id", F.coalesce("position_count", F.lit(0)).cast("long")
                     .alias("position_count"),
                     _round_dec(v, 2).alias("total_value"), _round_dec(c, 2).alias("total_cost"),
@@ -76,8 +75,7 @@ def sector_exposure(pos: DataFrame) -> DataFrame:
     """Per user and sector: summed value and its share of the user's total."""
     per = pos.groupBy("user_id", "sector").agg(F.sum(_cents("value")).alias("_sv"))
     j = per.join(_user_total(pos), "user_id")
-    pct = F.when(F.col("_total") == 0, F.lit(0.0)).otherwise(
-        _round_dec(F.try_divide(F.col("_sv"), F.col("_total")) * 100, 1))
+    pct = percent_of(F.col("_sv"), F.col("_total"), 1)
     w = Window.partitionBy("user_id").orderBy(F.col("_sv").desc(), F.col("sector").asc_nulls_last())
     return j.select("user_id", "sector", F.row_number().over(w).cast("int").alias("rank"),
                     _round_dec(F.col("_sv"), 2).alias("value"), pct.alias("pct"))
@@ -109,8 +107,7 @@ def concentration(pos: DataFrame, exposure: DataFrame, high: float = 40.0,
     j = top.join(_user_total(pos), "user_id").join(
         exposure.where(F.col("rank") == 1).select("user_id", F.col("sector").alias("top_sector")),
         "user_id", "left")
-    weight = F.when(F.col("_total") == 0, F.lit(0.0)).otherwise(
-        _round_dec(F.try_divide(F.col("_top"), F.col("_total")) * 100, 1))
+    weight = percent_of(F.col("_top"), F.col("_total"), 1)
     j = j.withColumn("top_weight_pct", weight)
     level = (F.when(F.col("top_weight_pct") >= high, "High")
              .when(F.col("top_weight_pct") >= moderate, "Moderate").otherwise("Balanced"))

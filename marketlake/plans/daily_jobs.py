@@ -39,8 +39,11 @@ def land_bronze(bars: DataFrame, path: str, dates: list[str] | None = None) -> D
     replaced) and report the rows and symbols written per date."""
     rows = _dates_filter(bars, dates).select("symbol", "timestamp", "open", "high", "low", "close",
                                              "volume", "vwap", "date")
-    PartitionedTable(bars.sparkSession, path).replace(rows)
-    written = _dates_filter(PartitionedTable(bars.sparkSession, path).read(), dates)
+    table = PartitionedTable(bars.sparkSession, path)
+    table.replace(rows)
+    bronze = table.read()
+    # Nothing is there yet when none of the dates ever had a bar.
+    written = rows.limit(0) if bronze is None else _dates_filter(bronze, dates)
     return written.groupBy("date").agg(F.count("*").alias("rows_written"),
                                        F.countDistinct("symbol").alias("symbols"))
 
@@ -237,6 +240,8 @@ def daily_market_run(spark: SparkSession, data_dir: str, today: str = "2025-01-0
     landed = land_bronze(wh.bars, f"{root}/bronze", [target]).collect()
     n = landed[0]["rows_written"] if landed else 0
     go = step("land", "ok" if n else "failed", n, f"bronze bars for {target}")
+    if not n:
+        go = False  # a market holiday: there is no day to compute
     if go:
         bronze_day = PartitionedTable(spark, f"{root}/bronze").read().where(F.col("date") == t)
         gate = quality.audit_bronze(bronze_day, spark.createDataFrame(
@@ -273,5 +278,5 @@ def daily_market_run(spark: SparkSession, data_dir: str, today: str = "2025-01-0
     done = {r[0] for r in report}
     for name in ["land", "validate", "compute", "load", "publish", "test", "detect"]:
         if name not in done:
-            report.append((name, "skipped", 0, "an earlier step failed"))
+            report.append((name, "skipped", 0, "an earlier step failed" if n else f"no bars for {target}"))
     return spark.createDataFrame(report, "step STRING, status STRING, rows BIGINT, detail STRING")

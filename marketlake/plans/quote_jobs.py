@@ -29,13 +29,21 @@ def store_quotes(spark: SparkSession, data_dir: str, path: str | None = None) ->
     version only when the replay yields rows."""
     snap = qt.snapshot_as_of(qt.normalize_quotes(_feed(spark, data_dir)))
     table = VersionedTable(spark, path or f"{new_run_dir(spark, 'quotes')}/quote_snapshot")
-    table.write(snap)
-    return table.read()
+    snap = snap.cache()
+    if not snap.isEmpty():
+        table.write(snap)
+    snap.unpersist()
+    return table.read() if table.latest_path() else snap
 
 
 def _as_of_value(feed: DataFrame) -> Column:
-    """The default clock: the feed's greatest fetch time (one scalar)."""
-    return F.lit(feed.agg(F.max("fetched_at")).first()[0])
+    """The default clock: the feed's greatest fetch time (one scalar).
+
+    It travels as text, so the time zone of the machine that plans the job
+    doesn't shift it.
+    """
+    latest = feed.agg(F.max("fetched_at").cast("string")).first()[0]
+    return F.lit(latest).cast(feed.schema["fetched_at"].dataType)
 
 
 def fresh_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

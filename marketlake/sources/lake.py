@@ -13,6 +13,7 @@ reading:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.session import prepare
 from marketlake.sources.tables import list_children, path_exists
@@ -57,7 +58,8 @@ class PartitionedTable:
         self.partition_col = partition_col
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether any partition is there; an empty write leaves only a folder."""
+        return bool(self.partitions())
 
     def read(self) -> DataFrame | None:
         if not self.exists():
@@ -67,9 +69,9 @@ class PartitionedTable:
     def replace(self, df: DataFrame) -> None:
         """Replace the partitions present in ``df``; others stay as they are.
         An empty ``df`` writes nothing."""
-        # Range-partition on the partition column so each date lands in a few
-        # large files (a big date spans several tasks, a small one shares one).
-        (df.repartitionByRange(self.partition_col).write.mode("overwrite")
+        # The row hash splits a date that is large for one task; small dates
+        # next to each other still share one.
+        (df.repartitionByRange(self.partition_col, F.xxhash64(*df.columns)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
 
