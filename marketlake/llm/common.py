@@ -18,6 +18,19 @@ def text_or_empty(col: str | Column) -> Column:
     return F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with at most 500 rows a batch going to Python from now on.
+
+    Whole texts are long, and Spark's default of 10,000 a batch would have every
+    Python worker hold some dozen MB several times over.
+    """
+    conf = df.sparkSession.conf
+    size = int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    if not 0 < size <= 500:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return df
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path never used before, in the shared folder of ``spark.checkpoint.dir``."""
     return f"{checkpoint_dir(spark).rstrip('/')}/marketlake-llm/{name}-{uuid.uuid4().hex}"

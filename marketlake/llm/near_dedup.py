@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import materialize, text_or_empty
+from marketlake.llm.common import materialize, small_batches, text_or_empty
 from marketlake.llm.components import connect
 from marketlake.llm.words import mix, shingle_hashes
 
@@ -66,7 +66,7 @@ def sign_documents(docs: DataFrame, shingle_words: int, id_col: str, text_col: s
                         bands.view(np.int64), values.astype(np.uint16).tobytes()))
         return pd.DataFrame(out, columns=["n_shingles", "set_digest", "bands", "signature"])
 
-    return materialize(docs.select(F.col(id_col).alias("doc_id"), run(text_or_empty(text_col)).alias("signed"))
+    return materialize(small_batches(docs).select(F.col(id_col).alias("doc_id"), run(text_or_empty(text_col)).alias("signed"))
                        .select("doc_id", "signed.*"), "signatures")
 
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import materialize, text_or_empty
+from marketlake.llm.common import materialize, small_batches, text_or_empty
 
 FEATURES = ("upper", "digit", "symbol", "space", "other", "repeated", "distinct", "word_length",
             "log_words")
@@ -150,7 +150,7 @@ def site_priors(scores: DataFrame) -> DataFrame:
 def _judged(docs: DataFrame, labels: DataFrame, max_rows: int, id_col: str, text_col: str,
             host_col: str, path_col: str) -> DataFrame:
     """``doc, host, path, evidence`` rows, the evidence being log odds of the text alone."""
-    model = train_text_classifier(docs, labels, max_rows, id_col, text_col)
+    model = train_text_classifier(small_batches(docs), labels, max_rows, id_col, text_col)
     rows = docs.select(F.struct("*").alias("doc"))
     return rows.select(
         "doc", F.coalesce(F.col("doc")[host_col].cast("string"), F.lit("")).alias("host"),

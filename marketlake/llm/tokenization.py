@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import text_or_empty
+from marketlake.llm.common import small_batches, text_or_empty
 
 #: How the vocabulary's training split text into pieces before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -99,7 +99,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id",
         encoding = build_encoding(rank_file)
         return pd.Series([encode(encoding, text).astype("int32") for text in texts], dtype=object)
 
-    return docs.select(F.col(id_col).alias("doc_id"), run(text_or_empty(text_col)).alias("ids"))
+    return small_batches(docs).select(F.col(id_col).alias("doc_id"), run(text_or_empty(text_col)).alias("ids"))
 
 
 def decode_tokens(tokens: DataFrame, rank_file: bytes) -> DataFrame:
@@ -130,5 +130,5 @@ def round_trip_digests(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id"
                         hashlib.sha256(decode(encoding, ids)).hexdigest()))
         return pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return (docs.select(F.col(id_col).alias("doc_id"), run(text_or_empty(text_col)).alias("digests"))
+    return (small_batches(docs).select(F.col(id_col).alias("doc_id"), run(text_or_empty(text_col)).alias("digests"))
             .select("doc_id", "digests.*"))
