@@ -3,9 +3,10 @@
 1. Each document's set of word shingles gets a MinHash signature.  Documents with
    equal sets stand behind one of them.
 2. Signatures are cut into bands; documents that agree on a band share a bucket.
-   Within buckets a few pivots at a time are paired with the documents not yet
-   connected to them, so large groups of copies need few pairs, while every pair
-   that could still join two groups is tested in the end.
+   The first pivot of a bucket meets all its other documents.  What they share
+   with it bounds what they share with each other, which rules out most other
+   pairs (see :func:`pivot_bound`).  Then a few more pivots at a time are paired
+   with the documents not yet connected to them, until no possible link is left.
 3. Pairs compare their signatures batch by batch.  A pair is dropped as soon as
    the posterior chance that it reaches the threshold is below a miss probability.
 4. Survivors are verified on their full texts, and links become components.
@@ -30,6 +31,10 @@ BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
 MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 BATCH = 20
+#: Documents that may be this similar to a bucket's first pivot are compared with it in full.
+MEASURED = 0.5
+#: Shingles in more than this share of a pivot's group count as the pivot's own.
+COMMON = 0.1
 #: Candidate pairs, as ids, that are broadcast to the texts; more are shuffled with them.
 BROADCAST_ROWS = 1_000_000
 #: Members of one pivot's group that are verified by one task.
@@ -106,45 +111,92 @@ def plausible(a: Column, b: Column, threshold: float, miss: float) -> Column:
     return run(a, b)
 
 
+def luck() -> Column:
+    """A number in [0, 1) that a node has in all its buckets."""
+    return F.pmod(F.xxhash64("node"), F.lit(1 << 53)) / float(1 << 53)
+
+
 def buckets(signatures: DataFrame, nodes: DataFrame) -> DataFrame:
     """``bucket, node, luck, size, first`` for all buckets of two or more nodes.
 
-    ``luck`` is a number in [0, 1) that a node has in all its buckets; ``first``
-    is the node with the least.
+    ``first`` is the node with the least luck.
     """
-    luck = F.pmod(F.xxhash64("node"), F.lit(1 << 53)) / float(1 << 53)
     places = (signatures.join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
               .select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
-              .withColumn("luck", luck))
+              .withColumn("luck", luck()))
     shared = materialize(places.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min(F.struct("luck", "node")).alias("least"))
         .where("size > 1").select("bucket", "size", F.col("least.node").alias("first")), "shared-buckets")
     return materialize(places.join(shared, "bucket"), "bucket-members")
 
 
-def later_pairs(members: DataFrame, stars: DataFrame, done: int, upto: int) -> DataFrame:
+def pivot_bound(both: Column, sizes: Column, percent: int) -> Column:
+    """Whether two nodes can be linked by shingles of their bucket's first pivot alone.
+
+    ``both`` is the number of shingles the nodes share with the pivot (the lesser
+    of the two), ``sizes`` the sum of their set sizes.  If it is false, a link needs
+    a shingle in common that the pivot lacks; buckets of such shingles find those
+    pairs (see :func:`add_measures`).  True where a node was not measured.
+    """
+    return F.coalesce((100 + percent) * both >= percent * sizes, F.lit(True))
+
+
+def add_measures(members: DataFrame, measures: DataFrame) -> DataFrame:
+    """Buckets with what each node shares with the first pivot, and buckets of rare shingles.
+
+    The pivot is edited too and lacks shingles that most of its group has, so those
+    count as the pivot's.  A bucket of the second kind holds the nodes that share
+    one of the others.  It has no ``first``, as none of them has met the rest yet.
+    """
+    groups = (measures.groupBy("pivot").agg(F.count("*").alias("measured"), F.every("linked").alias("settled"))
+              .where("not settled").drop("settled"))
+    extra = materialize(measures.join(groups, "pivot").select(
+        "pivot", "node", "linked", "measured", F.explode("extra").alias("shingle")), "extra-shingles")
+    counts = (extra.groupBy("pivot", "shingle").agg(
+        F.count("*").alias("size"), (F.count("*") > COMMON * F.max("measured")).alias("common"),
+        F.every("linked").alias("settled")).where("size > 1 and (common or not settled)"))
+    shared = materialize(extra.drop("linked", "measured").join(counts, ["pivot", "shingle"]), "shared-shingles")
+    common = shared.where("common").groupBy("pivot", "node").agg(F.count("*").alias("more"))
+    known = (measures.join(common, ["pivot", "node"], "left")
+             .groupBy(F.col("pivot").alias("first"), "node")
+             .agg(F.min("n").alias("n"), F.max(F.col("both") + F.coalesce("more", F.lit(0))).alias("both")))
+    by_shingle = shared.where("not common").select(
+        F.xxhash64("pivot", "shingle").alias("bucket"), "node", luck().alias("luck"), "size")
+    return materialize(members.join(known, ["first", "node"], "left")
+                       .unionByName(by_shingle, allowMissingColumns=True), "measured-members")
+
+
+def later_pairs(members: DataFrame, stars: DataFrame, done: int, upto: int, percent: int) -> DataFrame:
     """Pairs of the next pivots with the nodes not connected to them.
 
     In a bucket of n nodes, those with a luck below ``upto / n`` become pivots,
     about ``upto`` of them; those below ``done / n`` already were, and have met
-    all others.  Once ``upto`` reaches n, all pairs across groups are tested.
+    all others.  Once ``upto`` reaches n, all pairs across groups that
+    :func:`pivot_bound` leaves open are tested.
     """
-    open_buckets = members.where(F.col("size") > max(done, 2)).join(stars, "node", "left").withColumn(
+    open_buckets = members.where(F.col("size") > done).join(stars, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    mixed = (open_buckets.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low <> high").select("bucket"))
-    left = open_buckets.join(mixed, "bucket", "left_semi").where(
-        (F.col("luck") >= done / F.col("size")) & (F.col("node") != F.col("first")))
+    mixed = (open_buckets.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                                F.min(F.coalesce("n", F.lit(0))).alias("least_n"))
+             .where("low <> high").select("bucket", "least_n"))
+    left = open_buckets.join(mixed, "bucket").where(
+        (F.col("luck") >= done / F.col("size")) & F.coalesce(F.col("node") != F.col("first"), F.lit(True))
+        & pivot_bound(F.col("both"), F.col("n") + F.col("least_n"), percent))
     is_pivot = F.col("luck") < upto / F.col("size")
-    pivots = left.where(is_pivot).select("bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
+    pivots = left.where(is_pivot).select("bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"),
+                                         F.col("n").alias("pivot_n"), F.col("both").alias("pivot_both"))
     return (pivots.join(left.withColumn("is_pivot", is_pivot), "bucket")
             .where((F.col("root") != F.col("pivot_root"))
-                   & (~F.col("is_pivot") | (F.col("pivot") < F.col("node"))))
+                   & (~F.col("is_pivot") | (F.col("pivot") < F.col("node")))
+                   & pivot_bound(F.least("both", "pivot_both"), F.col("n") + F.col("pivot_n"), percent))
             .select("pivot", "node").distinct())
 
 
-def verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold, as ``node, root`` edges.
+def compared(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``node, pivot, n, both, linked, extra`` of every pair, from the full shingle sets.
+
+    ``n`` is the size of the node's set, ``both`` that of the intersection, and
+    ``extra`` holds hashes of the node's shingles that the pivot lacks.
 
     A pivot's text goes once to every task that checks a part of its group.  There
     rows stream by with the pivot first, so a task holds two texts at a time.
@@ -157,16 +209,18 @@ def verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: in
 
         pivot, known = None, set()
         for batch in batches:
-            links = []
+            rows = []
             for node, of, text in zip(batch["doc_id"], batch["pivot"], batch["text"], strict=True):
                 if node == of:
                     pivot, known = of, shingles(text)
                     continue
                 own = shingles(text)
-                both = len(own & known)
-                if pivot == of and 100 * both >= percent * (len(own) + len(known) - both):
-                    links.append((node, of))
-            yield pd.DataFrame(links, columns=["node", "root"])
+                extra = own - known if pivot == of else own
+                both = len(own) - len(extra)
+                linked = pivot == of and 100 * both >= percent * (len(known) + len(extra))
+                rows.append((node, of, len(own), both, linked,
+                             [xxhash.xxh3_64_intdigest(b" ".join(words)) >> 1 for words in extra]))
+            yield pd.DataFrame(rows, columns=["node", "pivot", "n", "both", "linked", "extra"])
 
     parts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
     members = pairs.join(parts, "pivot").select(
@@ -176,10 +230,10 @@ def verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: in
     wanted = materialize(members.unionByName(heads), "texts-to-verify")
     small = wanted.count() <= BROADCAST_ROWS
     kind = wanted.schema["pivot"].dataType.simpleString()
-    return materialize(
-        texts.join(F.broadcast(wanted) if small else wanted, "doc_id").repartition("pivot", "part")
-        .sortWithinPartitions("pivot", "part", F.col("doc_id") != F.col("pivot"), "doc_id")
-        .select("doc_id", "pivot", "text").mapInPandas(run, f"node {kind}, root {kind}"), "links")
+    return (texts.join(F.broadcast(wanted) if small else wanted, "doc_id").repartition("pivot", "part")
+            .sortWithinPartitions("pivot", "part", F.col("doc_id") != F.col("pivot"), "doc_id")
+            .select("doc_id", "pivot", "text")
+            .mapInPandas(run, f"node {kind}, pivot {kind}, n long, both long, linked boolean, extra array<long>"))
 
 
 def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-6,
@@ -205,21 +259,26 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     marks = with_words.select("doc_id", "signature")
 
+    def likely(pairs: DataFrame, threshold: float) -> DataFrame:
+        return materialize(pairs.join(marks.toDF("pivot", "pivot_signature"), "pivot")
+                           .join(marks.toDF("node", "node_signature"), "node")
+                           .where(plausible(F.col("pivot_signature"), F.col("node_signature"), threshold, miss))
+                           .select("pivot", "node"), "likely-pairs")
+
+    def links(comparisons: DataFrame) -> DataFrame:
+        return comparisons.where("linked").select("node", F.col("pivot").alias("root"))
+
+    first_pairs = members.where("node <> first").select(F.col("first").alias("pivot"), "node").distinct()
+    measures = materialize(compared(likely(first_pairs, MEASURED), texts, shingle_words, percent), "measures")
+    stars = connect(links(measures))
+    members = add_measures(members, measures)
     largest = members.agg(F.max("size")).first()[0] or 0
-    pairs = (members.where("node <> first").select(F.col("first").alias("pivot"), "node").distinct())
-    stars, done, upto = members.select("node", F.col("node").alias("root")).limit(0), 0, 4
-    while largest:
-        likely = (pairs.join(marks.toDF("pivot", "pivot_signature"), "pivot")
-                  .join(marks.toDF("node", "node_signature"), "node")
-                  .where(plausible(F.col("pivot_signature"), F.col("node_signature"), percent / 100, miss))
-                  .select("pivot", "node"))
-        likely = materialize(likely, "likely-pairs")
-        if not likely.isEmpty():
-            links = verified(likely, texts, shingle_words, percent)
-            stars = connect(stars.unionByName(links))
-        if largest <= max(done, 2):
-            break
-        pairs = later_pairs(members, stars, done, upto)
+    done, upto = 0, 4
+    while done < largest:
+        pairs = likely(later_pairs(members, stars, done, upto, percent), percent / 100)
+        if not pairs.isEmpty():
+            found = materialize(links(compared(pairs, texts, shingle_words, percent)), "links")
+            stars = connect(stars.unionByName(found))
         done, upto = upto, upto * 8
 
     roots = classes.join(stars, "node", "left").select("set_digest", F.coalesce("root", "node").alias("component"))
