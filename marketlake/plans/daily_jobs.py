@@ -169,9 +169,24 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, Warehouse(spark, data_dir), new_run_dir(spark, "marts"))
 
 
-def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_tests(spark: SparkSession, data_dir: str, strict: bool = False,
+               path: str | None = None) -> DataFrame:
+    """All warehouse tests, one row each.
+
+    With ``strict`` the results are written to ``path`` first, then a failed
+    test ends the job with an error that names it, so a scheduler stops there.
+    """
     wh = Warehouse(spark, data_dir)
-    return quality.mart_tests(wh.silver, wh.fact, wh.dim, wh.mart, wh.sector)
+    tests = quality.mart_tests(wh.silver, wh.fact, wh.dim, wh.mart, wh.sector)
+    if not strict:
+        return tests
+    path = path or f"{new_run_dir(spark, 'mart_tests')}/results"
+    tests.write.mode("overwrite").parquet(path)
+    saved = spark.read.schema(tests.schema).parquet(path)
+    failed = [f"{r['check']}:{r['table_name']}.{r['column']}" for r in saved.where("not passed").collect()]
+    if failed:
+        raise RuntimeError(f"warehouse tests failed: {', '.join(sorted(failed))} (results in {path})")
+    return saved
 
 
 def mart_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,9 +219,13 @@ def export_anomalies(spark: SparkSession, data_dir: str, path: str | None = None
             .select("date", F.col("anomaly_count").cast("long").alias("anomaly_count"), "symbols"))
 
 
-def signal_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_digest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write each date's digest with its message text, ready for delivery, and
+    return the digests without the text."""
+    path = path or f"{new_run_dir(spark, 'digest')}/messages"
     digest = al.signal_digest(marts.anomalies_all_dates(Warehouse(spark, data_dir).mart))
-    return digest.select("date", "anomaly_count", "lines", "omitted")
+    digest.write.mode("overwrite").parquet(path)
+    return spark.read.schema(digest.schema).parquet(path).select("date", "anomaly_count", "lines", "omitted")
 
 
 def previous_weekday(day: dt.date) -> dt.date:

@@ -125,3 +125,16 @@ def test_search_matches_brute_force(spark, sf001):
         for i, x in enumerate(hits[:8]):
             want[(t, i + 1)] = x
     assert got == want
+
+
+def test_segment_articles_breaks_after_company_list(spark):
+    body = ("Shares rose. Companies mentioned in this release include: Abc (ABC), Def (DEF). "
+            "One. Two. Three. Four.")
+    stories = spark.createDataFrame([("a", "Up - Wire", body), ("b", None, None)],
+                                    "id STRING, title STRING, body_text STRING")
+    for c in news.KEY:
+        stories = stories.withColumn(c, F.lit(None).cast("string"))
+    got = {r.id: (r.title, r.paragraphs) for r in news.segment_articles(stories).collect()}
+    assert got["a"] == ("Up", ["Shares rose. Companies mentioned: Abc (ABC), Def (DEF).",
+                               "One. Two. Three.", "Four."])
+    assert not got["b"][1]
