@@ -1,6 +1,7 @@
 """Exact and near deduplication against brute force, on small rows with odd cases."""
 
 import hashlib
+import random
 import re
 
 from marketlake.llm import exact_dedup, near_dedup
@@ -73,6 +74,29 @@ def test_near_groups_equal_brute_force(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, w in brute_components(texts, 5).items() if w[2]}
 
 
+def test_near_groups_of_edited_copies_equal_brute_force(spark):
+    # Light and heavy edits of one text, and light edits of the heavy ones: those are
+    # linked with each other only, by words that the rest of the group lacks.
+    rng = random.Random(7)
+    base = [f"b{i}" for i in range(150)]
+
+    def edited(words, count, tag):
+        words = list(words)
+        for i in rng.sample(range(len(words)), count):
+            words[i] = f"{tag}-{i}" if rng.random() < 0.7 else rng.choice(base)
+        return words
+
+    copies = [edited(base, rng.randint(0, 16), f"e{i}") for i in range(70)]
+    heavy = [edited(base, 20, f"h{i}") for i in range(8)]
+    copies += heavy + [edited(words, 2, f"k{i}") for i, words in enumerate(heavy)]
+    rng.shuffle(copies)
+    texts = [(i, " ".join(words)) for i, words in enumerate(copies)]
+    want = brute_components(texts, 2)
+    assert len({w[1] for w in want.values()}) > 5
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    assert {r[0]: tuple(r[1:]) for r in near_dedup.near_groups(docs, shingle_words=2).collect()} == want
+
+
 def test_near_groups_without_ids_or_rows(spark):
     docs = spark.createDataFrame(rows([(None, "a b c"), (None, "a b c"), (3, "a b c")]), SCHEMA)
     assert sorted((r.doc_id or 0, r.kept) for r in near_dedup.near_groups(docs).collect()) == [
