@@ -50,26 +50,22 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sign_documents(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, n_shingles, set_digest, bands, signature`` of every document.
+    """``doc_id, n_shingles, set_digest, signature`` of every document.
 
     The digest is null for a document without words.  The signature keeps 16 bits
     of every hash, which confuses different values once in 65,536 times.
     """
-    @F.pandas_udf("n_shingles long, set_digest binary, bands array<long>, signature binary")
+    @F.pandas_udf("n_shingles long, set_digest binary, signature binary")
     def run(texts: pd.Series) -> pd.DataFrame:
-        order = np.uint64(3) ** np.arange(ROWS, dtype=np.uint64)
         out = []
         for text in texts:
             shingles = shingle_hashes(text, shingle_words)
             if not len(shingles):
-                out.append((0, None, None, None))
+                out.append((0, None, None))
                 continue
-            values = signature(shingles)
-            bands = mix((values.reshape(BANDS, ROWS) * order).sum(axis=1, dtype=np.uint64)
-                        + np.arange(BANDS, dtype=np.uint64))
             out.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                        bands.view(np.int64), values.astype(np.uint16).tobytes()))
-        return pd.DataFrame(out, columns=["n_shingles", "set_digest", "bands", "signature"])
+                        signature(shingles).astype(np.uint16).tobytes()))
+        return pd.DataFrame(out, columns=["n_shingles", "set_digest", "signature"])
 
     return materialize(small_batches(docs).select(F.col(id_col).alias("doc_id"), run(text_or_empty(text_col)).alias("signed"))
                        .select("doc_id", "signed.*"), "signatures")
@@ -116,14 +112,15 @@ def luck() -> Column:
     return F.pmod(F.xxhash64("node"), F.lit(1 << 53)) / float(1 << 53)
 
 
-def buckets(signatures: DataFrame, nodes: DataFrame) -> DataFrame:
+def buckets(nodes: DataFrame) -> DataFrame:
     """``bucket, node, luck, size, first`` for all buckets of two or more nodes.
 
-    ``first`` is the node with the least luck.
+    A bucket is a band's number and its part of the signature, hashed.  ``first``
+    is the node with the least luck.
     """
-    places = (signatures.join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
-              .select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
-              .withColumn("luck", luck()))
+    width = 2 * ROWS
+    bands = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)]
+    places = nodes.select("node", F.explode(F.array(*bands)).alias("bucket")).withColumn("luck", luck())
     shared = materialize(places.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min(F.struct("luck", "node")).alias("least"))
         .where("size > 1").select("bucket", "size", F.col("least.node").alias("first")), "shared-buckets")
@@ -255,13 +252,19 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     signatures = sign_documents(docs, shingle_words, id_col, text_col)
     with_words = signatures.where("set_digest is not null and doc_id is not null")
     classes = materialize(with_words.groupBy("set_digest").agg(F.min("doc_id").alias("node")), "equal-sets")
-    members = buckets(with_words, classes)
+    nodes = materialize(with_words.join(classes, F.col("doc_id") == F.col("node"), "left_semi")
+                        .select(F.col("doc_id").alias("node"), "signature"), "representatives")
+    members = buckets(nodes)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    marks = with_words.select("doc_id", "signature")
 
     def likely(pairs: DataFrame, threshold: float) -> DataFrame:
-        return materialize(pairs.join(marks.toDF("pivot", "pivot_signature"), "pivot")
-                           .join(marks.toDF("node", "node_signature"), "node")
+        pairs = materialize(pairs, "candidate-pairs")
+
+        def signed(side: str) -> DataFrame:
+            """Signatures of the pairs' nodes only, so that the others stay out of the joins."""
+            return nodes.toDF(side, f"{side}_signature").join(pairs.select(side).distinct(), side, "left_semi")
+
+        return materialize(pairs.join(signed("pivot"), "pivot").join(signed("node"), "node")
                            .where(plausible(F.col("pivot_signature"), F.col("node_signature"), threshold, miss))
                            .select("pivot", "node"), "likely-pairs")
 
