@@ -7,13 +7,16 @@ with a reason, a blank user id is the anonymous ``default`` user and symbols
 are compared trimmed and upper-cased.
 
 Holdings and watchlists reduce to per-key aggregations (the last change
-decides), which Spark combines map-side before the shuffle, so a very busy
-key costs no more than a quiet one.  Notes need the user's running maximum
-id, so their log is folded in ``seq`` order per user.
+decides), which Spark combines map-side before the shuffle.  Where single
+changes are looked at again, a key's history is cut into spans of ``seq``, so
+no task holds all of a busy key.  Notes need the user's running maximum id:
+their ids stream by in ``seq`` order, and the texts join the result later.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,10 +128,17 @@ def valid_changes(log: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame
     return out.withColumn("op", _op()) if "op" in log.columns else out
 
 
-def _keyed_merge(changes: DataFrame, put_op: str, value_cols: list[str]) -> DataFrame:
+def _keyed_merge(changes: DataFrame, put_op: str, value_cols: list[str],
+                 span: int = 10_000) -> DataFrame:
     """Last change per (user_id, symbol) decides; created_at is the first
-    put after the key's last removal, updated_at the last put."""
-    keyed = changes.withColumn("symbol", normalize_symbol("symbol"))
+    put after the key's last removal, updated_at the last put.
+
+    The first put is sought among single changes only in the span of ``seq``
+    that holds the removal; later spans are known by their own first put.
+    """
+    key = ["user_id", "symbol"]
+    keyed = (changes.withColumn("symbol", normalize_symbol("symbol"))
+             .withColumn("span", F.floor(F.col("seq") / span)))
     is_put = F.col("op") == put_op
     put_seq = F.when(is_put, F.col("seq"))
     del_seq = F.when(~is_put, F.col("seq"))
@@ -138,11 +148,15 @@ def _keyed_merge(changes: DataFrame, put_op: str, value_cols: list[str]) -> Data
                     F.max(del_seq).alias("last_del"),
                     F.max_by(F.col("ts"), put_seq).alias("updated_at"))
                .where(F.col("last.op") == put_op))
-    first_put = (keyed.where(is_put).select("user_id", "symbol", "seq", "ts")
-                 .join(per_key.select("user_id", "symbol", "last_del"), ["user_id", "symbol"])
-                 .where(F.col("last_del").isNull() | (F.col("seq") > F.col("last_del")))
-                 .groupBy("user_id", "symbol")
-                 .agg(F.min_by("ts", "seq").alias("created_at")))
+    removed = per_key.select(*key, "last_del", F.floor(F.col("last_del") / span).alias("del_span"))
+    puts = keyed.where(is_put).select(*key, "span", "seq", "ts")
+    same_span = (puts.join(removed.withColumnRenamed("del_span", "span"), [*key, "span"])
+                 .where(F.col("seq") > F.col("last_del")).select(*key, "seq", "ts"))
+    later_spans = (puts.groupBy(*key, "span").agg(F.min_by("ts", "seq").alias("ts"), F.min("seq").alias("seq"))
+                   .join(removed, key)
+                   .where(F.col("last_del").isNull() | (F.col("span") > F.col("del_span")))
+                   .select(*key, "seq", "ts"))
+    first_put = same_span.unionByName(later_spans).groupBy(*key).agg(F.min_by("ts", "seq").alias("created_at"))
     return (per_key.join(first_put, ["user_id", "symbol"])
             .select("user_id", "symbol", *[F.col(f"last.{c}").alias(c) for c in value_cols],
                     "created_at", "updated_at"))
@@ -160,44 +174,55 @@ def merge_watchlist(watch_log: DataFrame) -> DataFrame:
     return _keyed_merge(changes, "add", [])
 
 
-NOTE_SCHEMA = ("user_id STRING, note_id BIGINT, symbol STRING, note_type STRING, "
-               "note_title STRING, note_text STRING, review_date DATE, "
-               "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ")
 NOTE_COLUMNS = ["user_id", "note_id", "symbol", "note_type", "note_title", "note_text",
                 "review_date", "created_at", "updated_at"]
 
 
-def _fold_notes(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one user's note changes in seq order (a small state machine:
-    a new note takes the current largest id plus one)."""
-    pdf = pdf.sort_values("seq", kind="stable")
-    notes: dict[int, dict] = {}
-    for row in pdf.itertuples(index=False):
-        if row.op == "delete":
-            if pd.notna(row.note_id):
-                notes.pop(int(row.note_id), None)
-            continue
-        values = {"symbol": row.symbol, "note_type": row.note_type, "note_title": row.note_title,
-                  "note_text": row.note_text, "review_date": row.review_date}
-        if pd.isna(row.note_id):
-            new_id = max(notes) + 1 if notes else 1
-            notes[new_id] = {**values, "created_at": row.ts, "updated_at": row.ts}
-        else:
-            nid = int(row.note_id)
-            if nid in notes:
-                notes[nid] = {**values, "created_at": notes[nid]["created_at"],
-                              "updated_at": row.ts}
-    user = pdf["user_id"].iloc[0]
-    rows = [{"user_id": user, "note_id": nid, **v} for nid, v in sorted(notes.items())]
-    return pd.DataFrame(rows, columns=NOTE_COLUMNS)
+def _live_notes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each user's notes at the end of the log: id, creation time, deciding change.
+
+    Changes arrive by user in ``seq`` order.  A new note takes the user's largest
+    id plus one, so ``order`` always ends with the largest id once deleted ones
+    are taken off.
+    """
+    columns = ["user_id", "note_id", "created_at", "change"]
+    user, notes, order = None, {}, []
+
+    def finished() -> pd.DataFrame:
+        return pd.DataFrame([(user, i, *v) for i, v in notes.items()], columns=columns)
+
+    for batch in batches:
+        for who, op, is_new, note_id, ts, change in batch.itertuples(index=False):
+            if who != user:
+                if notes:
+                    yield finished()
+                user, notes, order = who, {}, []
+            if op == "delete":
+                notes.pop(note_id, None)
+            elif is_new:
+                while order and order[-1] not in notes:
+                    order.pop()
+                order.append(order[-1] + 1 if order else 1)
+                notes[order[-1]] = (ts, change)
+            elif note_id in notes:
+                notes[note_id] = (notes[note_id][0], change)
+    if notes:
+        yield finished()
 
 
 def merge_notes(note_log: DataFrame) -> DataFrame:
     """Notes snapshot: create, edit and delete per user in seq order."""
-    changes = valid_changes(note_log, note_checks())
+    # A null and an empty text must not give two changes the same number.
+    number = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in note_log.columns])
+    changes = valid_changes(note_log.withColumn("change", number), note_checks())
+    live = (changes.select("user_id", "op", F.col("note_id").isNull().alias("is_new"),
+                           F.coalesce("note_id", F.lit(0)).alias("note_id"),
+                           "ts", "change", "seq")
+            .repartition("user_id").sortWithinPartitions("user_id", "seq", "change").drop("seq")
+            .mapInPandas(_live_notes, "user_id STRING, note_id BIGINT, created_at TIMESTAMP_NTZ, change BIGINT"))
     typ = F.lower(strip_ws("note_type"))
-    prepared = changes.select(
-        "user_id", "seq", "ts", "op", "note_id",
+    values = changes.select(
+        "user_id", "change", F.col("ts").alias("updated_at"),
         normalize_symbol("symbol").alias("symbol"),
         F.when(F.col("note_type").isNull() | (typ == ""), F.lit("note")).otherwise(typ)
         .alias("note_type"),
@@ -205,7 +230,7 @@ def merge_notes(note_log: DataFrame) -> DataFrame:
         strip_ws("note_text").alias("note_text"),
         F.when(~is_blank("review_date"), F.try_to_date(strip_ws("review_date"), "yyyy-MM-dd"))
         .alias("review_date"))
-    return prepared.groupBy("user_id").applyInPandas(_fold_notes, NOTE_SCHEMA)
+    return live.join(values, ["user_id", "change"]).select(*NOTE_COLUMNS)
 
 
 def patch_preferences(pref_log: DataFrame) -> DataFrame:
@@ -234,10 +259,6 @@ def effective_preferences(users: DataFrame, patched: DataFrame) -> DataFrame:
     return joined.select("user_id", *cols)
 
 
-def default_preferences_row() -> list[Column]:
-    return [F.lit(DEFAULT_PREFERENCES[c]).alias(c) for c in PREF_FIELDS]
-
-
 def notes_digest(notes: DataFrame) -> DataFrame:
     """Per (user, symbol): note count and the latest note text of each type."""
     order = F.struct("updated_at", "note_id")

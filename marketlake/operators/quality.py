@@ -36,6 +36,20 @@ def audit_bronze(bars: DataFrame, expected_dates: DataFrame | None = None) -> Da
                         & (F.col("null_volume") == 0))
 
 
+def _numbered(universe: DataFrame) -> DataFrame:
+    """``symbol, r``: symbols numbered from 1 in code-point order.
+
+    Symbols are numbered within their first two characters and moved up by the
+    number of symbols before those, so that only counts meet in one task.
+    """
+    named = universe.select("symbol").distinct().withColumn("head", F.substring("symbol", 1, 2))
+    heads = named.groupBy("head").agg(F.count("*").alias("n"))
+    before = heads.select("head", (F.sum("n").over(Window.orderBy("head")) - F.col("n")).alias("before"))
+    within = F.row_number().over(Window.partitionBy("head").orderBy("symbol"))
+    return named.withColumn("i", within).join(before, "head").select(
+        "symbol", (F.col("i") + F.col("before")).alias("r"))
+
+
 def universe_coverage(bars: DataFrame, universe: DataFrame, max_missing: int = 5,
                       sample: int = 10) -> DataFrame:
     """Per date with bars: expected symbols missing, a sorted sample, pass flag.
@@ -46,8 +60,7 @@ def universe_coverage(bars: DataFrame, universe: DataFrame, max_missing: int = 5
     ``sample`` missing numbers are expanded, so the work per date is the
     observed bars plus ``sample`` rows.
     """
-    ranked = universe.select("symbol").distinct().withColumn(
-        "r", F.row_number().over(Window.orderBy("symbol")))
+    ranked = _numbered(universe)
     size = ranked.agg(F.count("*").alias("u"))
     observed = bars.select("date", "symbol").distinct().join(ranked, "symbol")
     dates = bars.select("date").distinct()
