@@ -1,8 +1,10 @@
 """User-side plan: ledgers, valuations and alerts over one landing folder.
 
 ``Accounts`` builds the user tables from their change logs and values them
-against the warehouse's latest snapshot.  Like ``Warehouse`` it is lazy:
-each job reads only the tables its result needs.
+against the warehouse's latest snapshot.  Each job builds only the tables its
+result needs.  Those that many others start from (ledgers, preferences, prices,
+trends and positions) are written once on first use and read back, so a job
+scans every landed table about once.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from marketlake.operators import alerts as al
 from marketlake.operators import ledger, market
 from marketlake.operators import portfolio as pf
 from marketlake.plans.warehouse import Warehouse
+from marketlake.session import new_run_dir
+from marketlake.sources.lake import VersionedTable
 
 
 class Accounts:
@@ -25,14 +29,23 @@ class Accounts:
         self.landing = self.wh.landing
         self.run_time = run_time
 
+    @cached_property
+    def root(self) -> str:
+        return new_run_dir(self.spark, "accounts")
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        table = VersionedTable(self.spark, f"{self.root}/{name}")
+        table.write(df)
+        return table.read()
+
     # ledgers
     @cached_property
     def holdings(self) -> DataFrame:
-        return ledger.merge_holdings(self.landing.holding_log)
+        return self._stored("holdings", ledger.merge_holdings(self.landing.holding_log))
 
     @cached_property
     def watchlist(self) -> DataFrame:
-        return ledger.merge_watchlist(self.landing.watch_log)
+        return self._stored("watchlist", ledger.merge_watchlist(self.landing.watch_log))
 
     @cached_property
     def notes(self) -> DataFrame:
@@ -50,7 +63,7 @@ class Accounts:
 
     @cached_property
     def prefs(self) -> DataFrame:
-        return ledger.effective_preferences(self.users, self.patched)
+        return self._stored("preferences", ledger.effective_preferences(self.users, self.patched))
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -60,15 +73,13 @@ class Accounts:
     # prices
     @cached_property
     def prices(self) -> DataFrame:
-        """Latest snapshot, one listing per symbol.  It is one row per symbol
-        and feeds every valuation and alert branch, so it is cached once
-        instead of re-deriving the indicator history in each branch."""
-        return market.snapshot_one_listing(market.latest_snapshot(self.wh.mart)).cache()
+        """Latest snapshot, one listing per symbol."""
+        return self._stored("prices", market.snapshot_one_listing(market.latest_snapshot(self.wh.mart)))
 
     @cached_property
     def trends(self) -> DataFrame:
-        """Recent-close trends, one row per symbol (cached like ``prices``)."""
-        return market.recent_closes(self.wh.mart).cache()
+        """Recent-close trends, one row per symbol."""
+        return self._stored("trends", market.recent_closes(self.wh.mart))
 
     # valuations
     @cached_property
@@ -77,7 +88,7 @@ class Accounts:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return pf.positions(self.holdings, self.prices)
+        return self._stored("positions", pf.positions(self.holdings, self.prices))
 
     @cached_property
     def totals(self) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from marketlake.operators import alerts as al
 from marketlake.operators import indicators as ind
 from marketlake.operators import marts, quality
-from marketlake.plans.warehouse import Warehouse
+from marketlake.plans.warehouse import TABLES, Warehouse
 from marketlake.schemas import METRICS_COLUMNS
 from marketlake.session import new_run_dir
-from marketlake.sources.lake import PartitionedTable, VersionedTable
+from marketlake.sources.lake import PartitionedTable
 from marketlake.sources.market import universe
 
 TARGET_DATE = "2024-12-31"
@@ -150,12 +150,10 @@ MART_TABLES = ["stg_stock_metrics", "fct_daily_stock_metrics", "dim_tickers",
 def publish(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     """Rebuild the marts as tables under ``root`` and register them (and the
     staging view) for SQL by name; report each table's row count."""
-    tables = {"fct_daily_stock_metrics": wh.fact, "dim_tickers": wh.dim,
-              "mart_query_context": wh.mart, "agg_sector_daily": wh.sector}
-    for name, df in tables.items():
-        t = VersionedTable(spark, f"{root}/{name}")
-        t.write(df)
-        t.read().createOrReplaceTempView(name)
+    marts_only = {k: v for k, v in TABLES.items() if k != "silver"}
+    wh.store(root, marts_only)
+    for attribute, name in marts_only.items():
+        getattr(wh, attribute).createOrReplaceTempView(name)
     spark.table("fct_daily_stock_metrics").createOrReplaceTempView("stg_stock_metrics")
     counts = None
     for name in MART_TABLES:
@@ -176,7 +174,7 @@ def mart_tests(spark: SparkSession, data_dir: str, strict: bool = False,
     With ``strict`` the results are written to ``path`` first, then a failed
     test ends the job with an error that names it, so a scheduler stops there.
     """
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir).store(new_run_dir(spark, "tested_marts"))
     tests = quality.mart_tests(wh.silver, wh.fact, wh.dim, wh.mart, wh.sector)
     if not strict:
         return tests
@@ -190,7 +188,7 @@ def mart_tests(spark: SparkSession, data_dir: str, strict: bool = False,
 
 
 def mart_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Warehouse(spark, data_dir)
+    wh = Warehouse(spark, data_dir).store(new_run_dir(spark, "tested_marts"))
     return quality.mart_test_failures(wh.silver, wh.fact, wh.dim, wh.mart, wh.sector)
 
 
@@ -240,8 +238,10 @@ def daily_market_run(spark: SparkSession, data_dir: str, today: str = "2025-01-0
     """The whole daily flow for the previous weekday of ``today``.
 
     Steps: land bronze, gate it, compute the day's metrics into silver, load
-    the warehouse copy, publish the marts, run the mart tests, export the
-    day's anomalies and build the digest.  A failed gate or test stops the
+    the warehouse copy, publish the marts from it, test them, export the
+    day's anomalies and build the digest.  Each step works on what the one
+    before it stored; pass the same ``root`` every day to let the warehouse
+    copy grow by a date a day.  A failed gate or test stops the
     flow when ``stop_on_failure`` is set (later steps are reported as
     skipped); by default every step runs and failures are reported.
     Returns one row per step: step, status, rows, detail.
@@ -279,6 +279,8 @@ def daily_market_run(spark: SparkSession, data_dir: str, today: str = "2025-01-0
                                      f"{root}/warehouse", target).collect()[0]
         go = step("load", "ok", loaded["rows_loaded"], "warehouse rows replaced")
     if go:
+        loaded_table = PartitionedTable(spark, f"{root}/warehouse").read()
+        wh = Warehouse(spark, data_dir, silver=loaded_table.select(*METRICS_COLUMNS))
         counts = publish(spark, wh, f"{root}/marts").collect()
         go = step("publish", "ok", len(counts), "marts rebuilt")
     if go:

@@ -4,7 +4,8 @@
 clean bars, silver metrics (one pass over full history), the fact table,
 the dimension and the marts.  Nothing is computed until a result is used,
 so each job pays only for the part of the plan it reads and Catalyst prunes
-the rest.
+the rest.  Jobs that need several tables call ``store`` first, which writes
+each table once and builds the next ones on what was written.
 """
 
 from __future__ import annotations
@@ -16,25 +17,39 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import indicators as ind
 from marketlake.operators import marts
-from marketlake.sources.market import normalize_bars, one_listing, read_tickers
+from marketlake.sources.lake import VersionedTable
+from marketlake.sources.market import normalize_bars, read_tickers
 from marketlake.sources.tables import Landing
 
 
+#: Names under which ``Warehouse.store`` writes its tables, in building order.
+TABLES = {"silver": "silver_metrics", "fact": "fct_daily_stock_metrics", "dim": "dim_tickers",
+          "mart": "mart_query_context", "sector": "agg_sector_daily"}
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, data_dir: str, run_time=None):
+    """``silver``, if given, is a stored metrics table to build the marts on."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, run_time=None, silver: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.landing = Landing(spark, data_dir)
         self.run_time = run_time
+        if silver is not None:
+            self.silver = silver
+
+    def store(self, root: str, tables: dict[str, str] = TABLES) -> Warehouse:
+        """Write the tables under ``root``; from then on they are read from there."""
+        for attribute, name in tables.items():
+            table = VersionedTable(self.spark, f"{root}/{name}")
+            table.write(getattr(self, attribute))
+            setattr(self, attribute, table.read())
+        return self
 
     @cached_property
     def dim(self) -> DataFrame:
         return read_tickers(self.landing.tickers)
 
-    @cached_property
-    def dim_one(self) -> DataFrame:
-        return one_listing(self.dim)
-
     @cached_property
     def bars(self) -> DataFrame:
         return normalize_bars(self.landing.daily_bars, self.landing.tickers)
