@@ -58,14 +58,19 @@ def is_furniture(name: str, attributes: str) -> bool:
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
-    """The page's lines with the number of the article element they lie in (0: none)."""
+    """The page's lines with the number of the article element they lie in (0: none).
+
+    Only furniture leaves empty lines; neighbouring blocks have none between them.
+    """
     lines, words = [], []
     opened: list[tuple[str, bool, int]] = []  # name, hidden, article
     count: Counter[str] = Counter()
     hidden, article, articles, at = False, 0, 0, 0
 
     def end_line() -> None:
-        lines.append((" ".join(unescape("".join(words)).split()), article))
+        text = " ".join(unescape("".join(words)).split())
+        if text or hidden:
+            lines.append((text, article))
         words.clear()
 
     while at < len(html):
@@ -115,7 +120,7 @@ def main_text(html: str, window: int = 3, dense: int = 80) -> str:
     lines = page_lines(html)
     total = [0, *accumulate(len(text) for text, _ in lines)]
     sums = [total[min(i + window, len(lines))] - total[i] for i in range(len(lines))]
-    peak = max(sums)
+    peak = max(sums, default=0)
     if not peak:
         return ""
     core = sums.index(peak)
@@ -127,6 +132,10 @@ def main_text(html: str, window: int = 3, dense: int = 80) -> str:
         level = min(dense, peak / 4)
         rich = [i for i, amount in enumerate(sums) if amount >= level]
         surge, dive = rich[0], min(rich[-1] + window, len(lines)) - 1
+        while not lines[surge][0]:
+            surge += 1
+        while not lines[dive][0]:
+            dive -= 1
         while surge and lines[surge - 1][0]:
             surge -= 1
         while dive + 1 < len(lines) and lines[dive + 1][0]:

@@ -82,6 +82,15 @@ def test_main_text_of_pages():
     assert pages.main_text("<article><p>" + "w " * 200_000 + "</article>") == " ".join(["w"] * 200_000)
 
 
+def test_short_blocks_around_the_text_stay_without_an_article_element():
+    blocks = ["Title", "By A. Writer", "long text " * 30 + "a", "long text " * 30 + "b", "Short one.", "Short two.",
+              "Short three.", "Short four."]
+    body = f"<h1>{blocks[0]}</h1>\n" + "\n".join(f"<p>{text}</p>" for text in blocks[1:])
+    menu = "<nav><ul><li>Home</li><li>More</li></ul></nav>"
+    for page in (f"<div>{body}</div>", f"<div>Site</div>{menu}<div>{body}</div>{menu}<div>Contact</div>"):
+        assert pages.main_text(page) == "\n\n".join(blocks)
+
+
 def test_pages_keep_odd_rows(spark):
     rows = spark.createDataFrame([(1, None, None), (1, "u", "<p>a"), (None, "v", "<p>b")],
                                  "page_id long, url string, html string")
