@@ -57,15 +57,15 @@ def is_furniture(name: str, attributes: str) -> bool:
     return False
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """The page's lines with the number of the article element they lie in (0: none).
+def page_lines(html: str) -> list[tuple[str, bool]]:
+    """The page's lines and whether they lie in an article or main element.
 
     Only furniture leaves empty lines; neighbouring blocks have none between them.
     """
     lines, words = [], []
-    opened: list[tuple[str, bool, int]] = []  # name, hidden, article
+    opened: list[tuple[str, bool, bool]] = []  # name, hidden, article
     count: Counter[str] = Counter()
-    hidden, article, articles, at = False, 0, 0, 0
+    hidden, article, at = False, False, 0
 
     def end_line() -> None:
         text = " ".join(unescape("".join(words)).split())
@@ -97,9 +97,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         elif name not in VOID:
             opened.append((name, hidden, article))
             count[name] += 1
-            if name in ARTICLES and not hidden:
-                articles += 1
-                article = articles
+            article = article or (name in ARTICLES and not hidden)
             hidden = hidden or is_furniture(name, tag[3])
             if name in RAW:
                 close = re.compile(rf"</{name}\b", re.I).search(html, at)
@@ -108,39 +106,44 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     return lines
 
 
+def text_start(lines: list[tuple[str, bool]], window: int, level: float) -> int:
+    """The line where the text surges, searched from the first line on.
+
+    The first window that holds ``level`` characters marks the place.  Lines that
+    adjoin it without a gap belong to the text, unless the window's longest line
+    lies in an article: then sparse lines outside are left out.  No article is cut.
+    """
+    def size(line: tuple[str, bool]) -> int:
+        return len(line[0])
+
+    end = next(i for i in range(1, len(lines) + 1) if sum(map(size, lines[max(0, i - window):i])) >= level)
+    start = max(0, end - window)
+    marked = next((i for i, (text, article) in enumerate(lines) if text and article), len(lines))
+    if max(lines[start:end], key=size)[1]:
+        return marked
+    while not lines[start][0]:
+        start += 1
+    while start and lines[start - 1][0]:
+        start -= 1
+    return min(start, marked)
+
+
 def main_text(html: str, window: int = 3, dense: int = 80) -> str:
     """The page's main text, its blocks joined by blank lines.
 
-    The window with the most text marks the core.  Inside an article element the
-    text surges where the element starts and dives where it ends.  Without one it
-    surges at the first window holding ``dense`` characters (or a quarter of the
-    core's, if that is less), dives after the last, and takes in the lines that
-    adjoin them without a gap.
+    It reaches from the first to the last window of lines that holds ``dense``
+    characters (or a quarter of the richest window's, if that is less).  Article
+    elements refine both ends (see :func:`text_start`).
     """
     lines = page_lines(html)
     total = [0, *accumulate(len(text) for text, _ in lines)]
-    sums = [total[min(i + window, len(lines))] - total[i] for i in range(len(lines))]
-    peak = max(sums, default=0)
+    peak = max((total[min(i + window, len(lines))] - total[i] for i in range(len(lines))), default=0)
     if not peak:
         return ""
-    core = sums.index(peak)
-    core = max(range(core, min(core + window, len(lines))), key=lambda i: len(lines[i][0]))
-    if article := lines[core][1]:
-        inside = [i for i, (_, at) in enumerate(lines) if at == article]
-        surge, dive = inside[0], inside[-1]
-    else:
-        level = min(dense, peak / 4)
-        rich = [i for i, amount in enumerate(sums) if amount >= level]
-        surge, dive = rich[0], min(rich[-1] + window, len(lines)) - 1
-        while not lines[surge][0]:
-            surge += 1
-        while not lines[dive][0]:
-            dive -= 1
-        while surge and lines[surge - 1][0]:
-            surge -= 1
-        while dive + 1 < len(lines) and lines[dive + 1][0]:
-            dive += 1
-    return "\n\n".join(text for text, _ in lines[surge:dive + 1] if text)
+    level = min(dense, peak / 4)
+    surge = text_start(lines, window, level)
+    dive = len(lines) - text_start(lines[::-1], window, level)
+    return "\n\n".join(text for text, _ in lines[surge:dive] if text)
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -91,6 +91,19 @@ def test_short_blocks_around_the_text_stay_without_an_article_element():
         assert pages.main_text(page) == "\n\n".join(blocks)
 
 
+def test_several_articles_and_the_text_around_them_stay():
+    first, second = "long text " * 30 + "a", "more text " * 40 + "b"
+    share = "<nav><ul><li>Mail</li><li>Print</li></ul></nav>"
+    thread = "".join(f"<li><article><p>{text}</p>{share}</article></li>" for text in ("Start.", first, second, "Goal!", "End."))
+    assert pages.main_text(f"<div>Menu</div><ul>{thread}</ul><div>Contact</div>") == "\n\n".join(
+        ["Start.", first, second, "Goal!", "End."])
+    for page in (f"<main><p>Intro.</p>{share}<article><p>{first}</p></article></main>",
+                 f"<article><p>Intro.</p>{share}<article><p>{first}</p></article></article>"):
+        assert pages.main_text(f"<div>Menu</div>{page}") == f"Intro.\n\n{first}"
+    assert pages.main_text(f"<p>{first}</p><article><p>{second}</p></article><p>{first}</p>") == "\n\n".join(
+        [first, second, first])
+
+
 def test_pages_keep_odd_rows(spark):
     rows = spark.createDataFrame([(1, None, None), (1, "u", "<p>a"), (None, "v", "<p>b")],
                                  "page_id long, url string, html string")
