@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
 
@@ -30,7 +31,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr"}
-FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu",
+FURNITURE = {"head", "nav", "header", "footer", "aside", "button", "select", "menu",
              "dialog", "svg", "canvas", "object", "audio", "video"} | RAW
 #: Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = {
@@ -44,8 +45,21 @@ ARTICLES = {"article", "main"}
 HOLDERS = ARTICLES | {"html", "body"}
 
 
-def is_furniture(name: str, attributes: str) -> bool:
-    if name in FURNITURE:
+@dataclass(slots=True)
+class Part:
+    """The page, an article element in it, or a wrapper that may be furniture."""
+    above: Part | None = None
+    name: str = ""
+    in_article: bool = False
+    size: int = 0
+    articles: int = 0
+    depth: int = 0
+    shown: bool = True
+
+
+def is_wrapper(name: str, attributes: str) -> bool:
+    """Whether an element is a form or has a class, id or role that names furniture."""
+    if name == "form":
         return True
     if name in HOLDERS or "=" not in attributes:
         return False
@@ -57,26 +71,48 @@ def is_furniture(name: str, attributes: str) -> bool:
     return False
 
 
+def choose_shown(parts: list[Part]) -> None:
+    """Decide which parts are shown; the page comes first, outer parts before inner ones.
+
+    A wrapper is furniture unless it holds most of the page's text and all article
+    elements.  Articles in furniture are shown if none lies in less of it: beside
+    the page's own article, those are comments and teasers.  Forms don't count for
+    that, and a main element is always shown.
+    """
+    page = parts[0]
+    for part in reversed(parts[1:]):
+        part.articles += part.name in ARTICLES
+        part.above.size += part.size
+        part.above.articles += part.articles
+    for part in parts[1:]:
+        part.depth = 0 if part.name == "main" else part.above.depth
+        if part.name not in ARTICLES:
+            holds_page = 2 * part.size > page.size and part.articles == page.articles
+            part.shown = holds_page and part.above.shown
+            part.depth += not holds_page and part.name != "form"
+    least = min((part.depth for part in parts if part.name in ARTICLES), default=0)
+    for part in parts:
+        if part.name in ARTICLES:
+            part.shown = part.depth == least
+
+
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The page's lines and whether they lie in an article or main element.
 
     Only furniture leaves empty lines; neighbouring blocks have none between them.
     """
-    lines, words = [], []
-    opened: list[tuple[str, bool, bool]] = []  # name, hidden, article
+    page, furniture = Part(), Part(shown=False)
+    parts, part = [page], page
+    pieces: list[tuple[str | None, Part]] = []  # None ends a line
+    opened: list[tuple[str, Part]] = []
     count: Counter[str] = Counter()
-    hidden, article, at = False, False, 0
-
-    def end_line() -> None:
-        text = " ".join(unescape("".join(words)).split())
-        if text or hidden:
-            lines.append((text, article))
-        words.clear()
-
+    at = 0
     while at < len(html):
         tag = TAG.search(html, at)
-        if not hidden:
-            words.append(html[at:tag.start() if tag else len(html)])
+        if part is not furniture:
+            text = html[at:tag.start() if tag else len(html)]
+            pieces.append((text, part))
+            part.size += len(text.strip())
         if tag is None:
             break
         at = tag.end()
@@ -84,25 +120,40 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         if not name:
             continue
         if name not in INLINE:
-            end_line()
+            pieces.append((None, part))
         elif name in ("br", "td", "th"):
-            words.append(" ")
+            pieces.append((" ", part))
         if tag[1]:
             if count[name]:
                 while True:
-                    last, hidden, article = opened.pop()
+                    last, part = opened.pop()
                     count[last] -= 1
                     if last == name:
                         break
         elif name not in VOID:
-            opened.append((name, hidden, article))
+            opened.append((name, part))
             count[name] += 1
-            article = article or (name in ARTICLES and not hidden)
-            hidden = hidden or is_furniture(name, tag[3])
+            if name in FURNITURE:
+                part = furniture
+            elif part is not furniture and (name in ARTICLES or is_wrapper(name, tag[3])):
+                part = Part(part, name, part.in_article or name in ARTICLES)
+                parts.append(part)
             if name in RAW:
                 close = re.compile(rf"</{name}\b", re.I).search(html, at)
                 at = close.start() if close else len(html)
-    end_line()
+    pieces.append((None, part))
+
+    choose_shown(parts)
+    lines, words = [], []
+    for text, part in pieces:
+        if text is not None:
+            if part.shown:
+                words.append(text)
+            continue
+        line = " ".join(unescape("".join(words)).split())
+        if line or not part.shown:
+            lines.append((line, part.in_article))
+        words.clear()
     return lines
 
 

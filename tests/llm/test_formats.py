@@ -104,6 +104,19 @@ def test_several_articles_and_the_text_around_them_stay():
         [first, second, first])
 
 
+def test_wrappers_of_the_whole_page_are_no_furniture():
+    text = "long text " * 30 + "a"
+    article = f"<article><h1>Title</h1><p>{text}</p></article>"
+    comments = f'<div id="comments"><article><p>{"Nice read! " * 90}</p></article></div>'
+    for start, end in (("<form>", "</form>"), ('<div class="sidebar-layout">', "</div>"),
+                       ('<form><div id="header-fixed-page">', "</div></form>")):
+        for body in (article, article + comments, article.replace("article", "main"), f"<h1>Title</h1><p>{text}</p>"):
+            page = f'{start}<nav>Home</nav>{body}<div class="sidebar">Other</div>{end}'
+            assert pages.main_text(f"<body>{page}</body>") == f"Title\n\n{text}"
+    short = f'<div class="sidebar-layout"><article>Short.</article>Other</div><nav>Home</nav><p>{text}</p>'
+    assert pages.main_text(short) == f"Short.\n\n{text}"
+
+
 def test_pages_keep_odd_rows(spark):
     rows = spark.createDataFrame([(1, None, None), (1, "u", "<p>a"), (None, "v", "<p>b")],
                                  "page_id long, url string, html string")
