@@ -169,15 +169,18 @@ def later_pairs(members: DataFrame, stars: DataFrame, done: int, upto: int, perc
     In a bucket of n nodes, those with a luck below ``upto / n`` become pivots,
     about ``upto`` of them; those below ``done / n`` already were, and have met
     all others.  Once ``upto`` reaches n, all pairs across groups that
-    :func:`pivot_bound` leaves open are tested.
+    :func:`pivot_bound` leaves open are tested.  A node leaves a bucket early only
+    if all others there were measured and the bound rules out even the smallest.
     """
+    is_first = F.coalesce(F.col("node") == F.col("first"), F.lit(False))
     open_buckets = members.where(F.col("size") > done).join(stars, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    mixed = (open_buckets.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                                F.min(F.coalesce("n", F.lit(0))).alias("least_n"))
+    mixed = (open_buckets.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"),
+        F.when(F.every(is_first | F.col("n").isNotNull()), F.min("n")).alias("least_n"))
              .where("low <> high").select("bucket", "least_n"))
     left = open_buckets.join(mixed, "bucket").where(
-        (F.col("luck") >= done / F.col("size")) & F.coalesce(F.col("node") != F.col("first"), F.lit(True))
+        (F.col("luck") >= done / F.col("size")) & ~is_first
         & pivot_bound(F.col("both"), F.col("n") + F.col("least_n"), percent))
     is_pivot = F.col("luck") < upto / F.col("size")
     pivots = left.where(is_pivot).select("bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"),

@@ -97,6 +97,17 @@ def test_near_groups_of_edited_copies_equal_brute_force(spark):
     assert {r[0]: tuple(r[1:]) for r in near_dedup.near_groups(docs, shingle_words=2).collect()} == want
 
 
+def test_measured_nodes_still_meet_unmeasured_ones(spark):
+    # Node 1 is the first pivot; nodes 2 and 5 share too little with it to be linked through it alone.
+    members = spark.createDataFrame(
+        [(7, 1, 0.1, 3, 1, None, None), (7, 2, 0.2, 3, 1, 100, 40), (7, 3, 0.3, 3, 1, None, None),
+         (8, 1, 0.1, 3, 1, None, None), (8, 2, 0.2, 3, 1, 100, 40), (8, 5, 0.5, 3, 1, 100, 40)],
+        "bucket long, node long, luck double, size long, first long, n long, both long")
+    stars = spark.createDataFrame([], "node long, root long")
+    pairs = near_dedup.later_pairs(members, stars, 0, 4, 80).collect()
+    assert {tuple(sorted(pair)) for pair in pairs} == {(2, 3)}
+
+
 def test_near_groups_without_ids_or_rows(spark):
     docs = spark.createDataFrame(rows([(None, "a b c"), (None, "a b c"), (3, "a b c")]), SCHEMA)
     assert sorted((r.doc_id or 0, r.kept) for r in near_dedup.near_groups(docs).collect()) == [
