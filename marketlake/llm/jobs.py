@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, mixing, near_dedup, pages, quality, sharding, tokenization
+from marketlake.llm import exact_dedup, language_model, mixing, near_dedup, pages, quality, sharding, tokenization
 from marketlake.llm.common import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -57,3 +58,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_dedup.near_groups(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a language model that nine in ten of them trained."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def held_out(doc_id: Column) -> Column:
+        return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0, F.lit(False))
+
+    model = language_model.fit_model(docs.where(~held_out(F.col("doc_id"))))
+    scores = language_model.score_texts(model, docs)
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *scores.columns[1:])
