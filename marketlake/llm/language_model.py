@@ -35,9 +35,9 @@ from marketlake.llm.words import mix, word_hashes
 BITS = 48
 #: Stand-ins for the end of a text, which is a token, and for its start, which is a context only.
 END, START = (np.uint64(x) for x in (1, 2))
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 500_000
 #: Text whose word pairs are held by one part of the tables.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 #: Good-Turing discounts counts up to this one.
 DISCOUNTED = 5
 #: Documents in which very common words are sought; that decides where rows go, not any result.
@@ -58,11 +58,15 @@ def unpack(data: bytes, kind: type = np.uint64) -> np.ndarray:
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
-    return pack(np.diff(values, prepend=np.uint64(0)))
+    """Sorted values as the steps between distinct ones, each with its number of rows."""
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[:len(values)])
+    steps, rows = np.diff(values[starts], prepend=np.uint64(0)), np.diff(starts, append=len(values))
+    return pack(np.concatenate([steps, rows.astype(np.uint64)]))
 
 
 def unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data), dtype=np.uint64)
+    steps, rows = unpack(data).reshape(2, -1)
+    return np.repeat(np.cumsum(steps, dtype=np.uint64), rows.astype(np.int64))
 
 
 def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +161,7 @@ class KatzModel:
 
 
 def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-    """Some million tokens at a time: the documents' ids and lengths, then every token
-    with its context and its document's place."""
+    """About ``CHUNK_TOKENS`` tokens at a time: the documents' ids and lengths, and all their words."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["id"], batch["text"], strict=True):
@@ -166,33 +169,42 @@ def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
             texts.append(text_words(text))
             size += len(texts[-1])
             if size >= CHUNK_TOKENS:
-                yield ids, *_with_contexts(texts)
+                yield ids, *_joined(texts)
                 ids, texts, size = [], [], 0
     if ids:
-        yield ids, *_with_contexts(texts)
+        yield ids, *_joined(texts)
 
 
-def _with_contexts(texts: list[np.ndarray]) -> tuple:
-    words, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
-    contexts = np.concatenate([[START], words[:-1]])
-    contexts[np.cumsum(lengths)[:-1]] = START
-    return lengths, words, contexts, np.repeat(np.arange(len(texts), dtype=np.uint64), lengths)
+def _joined(texts: list[np.ndarray]) -> tuple:
+    return np.array([len(t) for t in texts]), np.concatenate(texts)
 
 
-def distinct(words: np.ndarray, contexts: np.ndarray, docs: np.ndarray | None = None) -> tuple:
-    """Distinct pairs (of each document) in the order of their words, with their counts."""
-    names, places = np.unique(np.concatenate([words, contexts]), return_inverse=True)
-    size, many = np.uint64(len(names)), np.uint64(1 if docs is None else docs.max() + np.uint64(1))
-    places = places.astype(np.uint64)
-    code = places[:len(words)] * size + places[len(words):]
-    code, counts = np.unique(code if docs is None else code * many + docs, return_counts=True)
+def distinct(words: np.ndarray, lengths: np.ndarray, by_document: bool) -> tuple:
+    """Distinct pairs of a word and its context, in their order, with their counts.
+
+    ``by_document`` counts each text on its own and gives the texts' places too.
+    """
+    places, names = pd.factorize(np.append(words, START))
+    order = np.argsort(names)
+    ranks = np.empty(len(names), np.uint64)
+    ranks[order] = np.arange(len(names), dtype=np.uint64)
+    names, places = names[order], ranks[places]
+    # Every text starts anew; the last place is that of the start.
+    before = np.roll(places, 1)[:-1]
+    before[np.cumsum(lengths)[:-1]] = places[-1]
+    size, many = np.uint64(len(names)), np.uint64(len(lengths) if by_document else 1)
+    code = places[:-1] * size + before
+    if by_document:
+        code = code * many + np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
+    code, counts = np.unique(code, return_counts=True)
     pair = code // many
-    return names[pair // size], names[pair % size], (code % many).astype(np.uint32), counts
+    return names[pair // size], names[pair % size], counts, (code % many).astype(np.uint32)
 
 
 def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each part with the places of its rows, in their order."""
-    order = np.argsort(parts, kind="stable")
+    # Numpy sorts short integers by radix, in a fraction of the time.
+    order = np.argsort(parts.astype(np.uint16) if len(parts) and parts.max() < 1 << 16 else parts, kind="stable")
     starts = np.flatnonzero(np.diff(parts[order], prepend=-1))
     for rows in np.split(order, starts[1:]):
         if len(rows):
@@ -208,7 +220,7 @@ def plan_parts(texts: DataFrame) -> Vocabulary:
     size = texts.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, words, _, _ in chunks(batches):
+        for _, _, words in chunks(batches):
             names, n = np.unique(words, return_counts=True)
             often = n >= COMMON * len(words) / 2
             yield pd.DataFrame({"word": [-1, *names[often].astype(np.int64)], "n": [len(words), *n[often]]})
@@ -224,8 +236,8 @@ def plan_parts(texts: DataFrame) -> Vocabulary:
 def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per part: its distinct word pairs with their counts, and figures to add up."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, words, contexts, _ in chunks(batches):
-            words, contexts, _, counts = distinct(words, contexts)
+        for _, lengths, words in chunks(batches):
+            words, contexts, counts, _ = distinct(words, lengths, by_document=False)
             yield pd.DataFrame([(part, pack_sorted(words[rows]), pack(contexts[rows]), pack(counts[rows]))
                                 for part, rows in by_part(vocabulary.part(words, contexts))],
                                columns=["part", "words", "contexts", "counts"])
@@ -403,10 +415,10 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
     start = find(vocabulary.common, vocabulary.log_total, np.array([START]))[0][0]
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for n, (ids, lengths, words, contexts, places) in enumerate(chunks(batches)):
+        for n, (ids, lengths, words) in enumerate(chunks(batches)):
             # A task that is repeated must name its chunks alike.
             chunk = (TaskContext.get().partitionId() << 32) + n
-            words, contexts, places, counts = distinct(words, contexts, places)
+            words, contexts, counts, places = distinct(words, lengths, by_document=True)
             rows = [{"part": part, "chunk": chunk, "words": pack_sorted(words[at]), "contexts": pack(contexts[at]),
                      "counts": pack(counts[at]), "docs": pack(places[at])}
                     for part, at in by_part(vocabulary.part(words, contexts))]
