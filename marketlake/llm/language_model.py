@@ -37,7 +37,7 @@ BITS = 48
 END, START = (np.uint64(x) for x in (1, 2))
 CHUNK_TOKENS = 500_000
 #: Text whose word pairs are held by one part of the tables.
-PART_BYTES = 16 << 20
+PART_BYTES = 12 << 20
 #: Good-Turing discounts counts up to this one.
 DISCOUNTED = 5
 #: Documents in which very common words are sought; that decides where rows go, not any result.
@@ -233,36 +233,39 @@ def plan_parts(texts: DataFrame) -> Vocabulary:
     return Vocabulary(max(1, -(-(size["bytes"] or 0) // PART_BYTES)), common, np.zeros(len(common), np.int64))
 
 
+def merge_pairs(rows: pd.DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
+    """A part's word pairs with their counts over all chunks, and figures to add up."""
+    columns = [np.concatenate([read(x) for x in rows[name]]) for name, read in (
+        ("words", unpack_sorted), ("contexts", unpack), ("counts", lambda x: unpack(x, np.uint32)))]
+    order = np.lexsort(columns[1::-1])
+    for i in range(3):
+        columns[i] = columns[i][order]
+    words, contexts, counts = columns
+    starts = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])]))
+    words, contexts, counts = words[starts], contexts[starts], np.add.reduceat(counts, starts, dtype=np.int64)
+    names, totals = summed(words, counts)
+    at, common = look_up(vocabulary.common, names)
+    spectrum = [np.bincount(np.minimum(x, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].tolist()
+                for x in (totals[~common], counts)]
+    return pd.DataFrame([(rows["part"].iloc[0], pack_sorted(words), pack(contexts), pack(counts), *spectrum,
+                          int((~common).sum()), int(totals.sum()), at[common].tolist(), totals[common].tolist())],
+                        columns=["part", "words", "contexts", "counts", "word_spectrum", "pair_spectrum", "types",
+                                 "tokens", "common", "common_counts"])
+
+
 def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per part: its distinct word pairs with their counts, and figures to add up."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, lengths, words in chunks(batches):
             words, contexts, counts, _ = distinct(words, lengths, by_document=False)
-            yield pd.DataFrame([(part, pack_sorted(words[rows]), pack(contexts[rows]), pack(counts[rows]))
-                                for part, rows in by_part(vocabulary.part(words, contexts))],
-                               columns=["part", "words", "contexts", "counts"])
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        words = np.concatenate([unpack_sorted(x) for x in rows["words"]])
-        contexts = np.concatenate([unpack(x) for x in rows["contexts"]])
-        counts = np.concatenate([unpack(x, np.int64) for x in rows["counts"]])
-        order = np.lexsort((contexts, words))
-        words, contexts, counts = words[order], contexts[order], counts[order]
-        starts = np.flatnonzero((np.diff(words, prepend=words[:1] + np.uint64(1)) != 0)
-                                | (np.diff(contexts, prepend=contexts[:1]) != 0))
-        words, contexts, counts = words[starts], contexts[starts], np.add.reduceat(counts, starts)
-        names, totals = summed(words, counts)
-        at, common = look_up(vocabulary.common, names)
-        spectrum = [np.bincount(np.minimum(x, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].tolist()
-                    for x in (totals[~common], counts)]
-        return pd.DataFrame([(rows["part"].iloc[0], pack_sorted(words), pack(contexts), pack(counts), *spectrum,
-                              int((~common).sum()), int(totals.sum()), at[common].tolist(), totals[common].tolist())],
-                            columns=["part", "words", "contexts", "counts", "word_spectrum", "pair_spectrum", "types",
-                                     "tokens", "common", "common_counts"])
+            for part, at in by_part(vocabulary.part(words, contexts)):
+                yield pd.DataFrame([(part, pack_sorted(words[at]), pack(contexts[at]), pack(counts[at].astype(np.uint32)))],
+                                   columns=["part", "words", "contexts", "counts"])
 
     return materialize(texts.mapInPandas(count, PAIRS).groupBy("part").applyInPandas(
-        merge, PAIRS + ", word_spectrum array<long>, pair_spectrum array<long>, types long, tokens long,"
-                       " common array<long>, common_counts array<long>"), "word-pairs")
+        lambda rows: merge_pairs(rows, vocabulary),
+        PAIRS + ", word_spectrum array<long>, pair_spectrum array<long>, types long, tokens long,"
+                " common array<long>, common_counts array<long>"), "word-pairs")
 
 
 def complete(vocabulary: Vocabulary, pairs: DataFrame) -> None:
@@ -280,16 +283,22 @@ def complete(vocabulary: Vocabulary, pairs: DataFrame) -> None:
     vocabulary.left = float(sum((1 - vocabulary.keep[r]) * r * words[r - 1] for r in range(1, DISCOUNTED + 1)))
 
 
+def context_sums(row: tuple, vocabulary: Vocabulary) -> list[np.ndarray]:
+    """The contexts of a part's pairs, with the sums of their counts, of what discounts
+    left of these, and of the probabilities that the words have on their own."""
+    words, counts = unpack_sorted(row.words), unpack(row.counts, np.int64)
+    lower = vocabulary.probability(vocabulary.word_counts(*summed(words, counts), words))
+    left = counts * (1 - vocabulary.pair_keep[np.minimum(counts, DISCOUNTED + 1)])
+    return summed(unpack(row.contexts), counts, left, lower)
+
+
 def weigh_contexts(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per part: its contexts with the logarithms of their totals and backoff weights."""
     names = ["part", "contexts", "counts", "left", "lower"]
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in streamed(batches):
-            words, contexts, counts = unpack_sorted(row.words), unpack(row.contexts), unpack(row.counts, np.int64)
-            own = vocabulary.word_counts(*summed(words, counts), words)
-            left = counts * (1 - vocabulary.pair_keep[np.minimum(counts, DISCOUNTED + 1)])
-            contexts, *sums = summed(contexts, counts, left, vocabulary.probability(own))
+            contexts, *sums = context_sums(row, vocabulary)
             yield pd.DataFrame([(part, pack_sorted(contexts[rows]), *(x[rows].tobytes() for x in sums)) for part, rows
                                 in by_part(vocabulary.home(contexts))], columns=names)
 
@@ -357,7 +366,8 @@ def sums(docs: np.ndarray, score: np.ndarray, known: np.ndarray | None = None, b
     places = np.flatnonzero(np.bincount(docs))
     known, base, score = (np.zeros(len(places)) if x is None else np.bincount(docs, x)[places]
                           for x in (known, base, score))
-    return {"docs": pack(places), "known": known.tobytes(), "base": base.tobytes(), "score": score.tobytes()}
+    return {"docs": pack(places.astype(np.uint32)), "known": pack(known.astype(np.int64)), "base": base.tobytes(),
+            "score": score.tobytes()}
 
 
 def score_words(vocabulary: Vocabulary, tokens: DataFrame, pairs: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -440,7 +450,8 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
         info = rows[rows["ids"].notna()].iloc[0]
         total = np.zeros((3, len(info["ids"])))
         for row in rows[rows["docs"].notna()].itertuples(index=False):
-            total[:, unpack(row.docs, np.int64)] += [np.frombuffer(x) for x in (row.known, row.base, row.score)]
+            total[:, unpack(row.docs, np.uint32)] += [
+                unpack(row.known, np.int64), np.frombuffer(row.base), np.frombuffer(row.score)]
         return pd.DataFrame({"id": info["ids"], "n_tokens": info["lengths"], "n_known": total[0].astype(np.int64),
                              "base_score": total[1], "score": total[2] - start})
 
