@@ -14,7 +14,8 @@ and batch of texts.  A text's score is the sum over its words of
 * less the total of the word as a context of the next one,
 
 both known where the word is, and for new pairs the weight of their context, which is
-looked up in that context's part.
+looked up in that context's part.  The most frequent pairs, of bounded number, are
+settled where a text is read.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from marketlake.llm.words import mix, word_hashes
 BITS = 48
 #: Stand-ins for the end of a text, which is a token, and for its start, which is a context only.
 END, START = (np.uint64(x) for x in (1, 2))
-CHUNK_TOKENS = 500_000
+CHUNK_TOKENS = 400_000
 #: Text whose word pairs are held by one part of the tables.
 PART_BYTES = 12 << 20
 #: Good-Turing discounts counts up to this one.
@@ -44,12 +45,16 @@ DISCOUNTED = 5
 SAMPLE = 2000
 #: A word of at least this share of the tokens is common; there are at most 1 / COMMON.
 COMMON = 0.001
+#: Parts of a score are summed as whole numbers of this fraction, which pack better.
+FRACTION = 2 ** 30
+#: The most frequent pairs travel with the tasks as well, this many at most.
+FREQUENT = 200_000
 PAIRS = "part int, words binary, contexts binary, counts binary"
 
 
 def pack(values: np.ndarray) -> bytes:
     """The array's bytes, first all lowest ones: runs of equal bytes then compress away."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def unpack(data: bytes, kind: type = np.uint64) -> np.ndarray:
@@ -129,6 +134,14 @@ class Vocabulary:
     log_total: np.ndarray | None = None
     log_weight: np.ndarray | None = None
 
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        """Logarithms of single words' probabilities with 0.1 added to every count."""
+        return np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.types + 1)))
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        """What discounts leave of the counts of pairs."""
+        return counts * self.pair_keep[np.minimum(counts, DISCOUNTED + 1)]
+
     def part(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Where a pair is kept."""
         return self.home(np.where(look_up(self.common, words)[1], contexts, words))
@@ -142,6 +155,11 @@ class Vocabulary:
         shared, common = find(self.common, self.counts, words)
         return np.where(common, shared, find(keys, counts, words)[0])
 
+    def total(self, keys: np.ndarray, totals: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Logarithms of the words' totals as contexts; 0 for the end of a text and unknown words."""
+        shared, common = find(self.common, self.log_total, words)
+        return np.where(common, shared, find(keys, totals, words)[0])
+
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """Of a word by its count; a count of 0 stands for all unknown words together."""
         if not self.tokens:
@@ -152,12 +170,21 @@ class Vocabulary:
         return np.where(counts > 0, kept, spare) / (self.tokens + (self.left == 0))
 
 
+@dataclass
+class FrequentPairs:
+    """Sorted keys of pairs, with the count of the word and all that the pair adds to a score."""
+    keys: np.ndarray
+    counts: np.ndarray
+    score: np.ndarray
+
+
 @dataclass
 class KatzModel:
     """``pairs`` and ``contexts`` hold one row of packed arrays for each part."""
     vocabulary: Vocabulary
     pairs: DataFrame
     contexts: DataFrame
+    frequent: FrequentPairs
 
 
 def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
@@ -233,6 +260,11 @@ def plan_parts(texts: DataFrame) -> Vocabulary:
     return Vocabulary(max(1, -(-(size["bytes"] or 0) // PART_BYTES)), common, np.zeros(len(common), np.int64))
 
 
+def size_class(counts: np.ndarray) -> np.ndarray:
+    """Counts in some hundred classes, each a ninth wider than the one before."""
+    return (8 * np.log2(counts)).astype(np.int64)
+
+
 def merge_pairs(rows: pd.DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
     """A part's word pairs with their counts over all chunks, and figures to add up."""
     columns = [np.concatenate([read(x) for x in rows[name]]) for name, read in (
@@ -248,9 +280,10 @@ def merge_pairs(rows: pd.DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
     spectrum = [np.bincount(np.minimum(x, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].tolist()
                 for x in (totals[~common], counts)]
     return pd.DataFrame([(rows["part"].iloc[0], pack_sorted(words), pack(contexts), pack(counts), *spectrum,
-                          int((~common).sum()), int(totals.sum()), at[common].tolist(), totals[common].tolist())],
-                        columns=["part", "words", "contexts", "counts", "word_spectrum", "pair_spectrum", "types",
-                                 "tokens", "common", "common_counts"])
+                          np.bincount(size_class(counts)).tolist(), int((~common).sum()), int(totals.sum()),
+                          at[common].tolist(), totals[common].tolist())],
+                        columns=["part", "words", "contexts", "counts", "word_spectrum", "pair_spectrum", "pair_sizes",
+                                 "types", "tokens", "common", "common_counts"])
 
 
 def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -264,7 +297,7 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     return materialize(texts.mapInPandas(count, PAIRS).groupBy("part").applyInPandas(
         lambda rows: merge_pairs(rows, vocabulary),
-        PAIRS + ", word_spectrum array<long>, pair_spectrum array<long>, types long, tokens long,"
+        PAIRS + ", word_spectrum array<long>, pair_spectrum array<long>, pair_sizes array<long>, types long, tokens long,"
                 " common array<long>, common_counts array<long>"), "word-pairs")
 
 
@@ -288,7 +321,7 @@ def context_sums(row: tuple, vocabulary: Vocabulary) -> list[np.ndarray]:
     left of these, and of the probabilities that the words have on their own."""
     words, counts = unpack_sorted(row.words), unpack(row.counts, np.int64)
     lower = vocabulary.probability(vocabulary.word_counts(*summed(words, counts), words))
-    left = counts * (1 - vocabulary.pair_keep[np.minimum(counts, DISCOUNTED + 1)])
+    left = counts - vocabulary.kept(counts)
     return summed(unpack(row.contexts), counts, left, lower)
 
 
@@ -317,6 +350,34 @@ def weigh_contexts(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             weigh, "part int, contexts binary, log_total binary, log_weight binary"), "word-contexts")
 
 
+def frequent_pairs(vocabulary: Vocabulary, pairs: DataFrame, contexts: DataFrame) -> FrequentPairs:
+    """The pairs of the highest counts, as many whole classes of counts as fit."""
+    sizes = pairs.select(F.posexplode("pair_sizes").alias("size", "n")).groupBy("size").agg(F.sum("n").alias("n"))
+    least, number = 1 << 10, 0
+    for row in sizes.orderBy(F.desc("size")).collect():
+        number += row["n"]
+        if number > FREQUENT:
+            break
+        least = row["size"]
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in streamed(batches):
+            words, counts = unpack_sorted(row.words), unpack(row.counts, np.int64)
+            totals, often = summed(words, counts), size_class(counts) >= least
+            words, counts, after = words[often], counts[often], unpack(row.contexts)[often]
+            score = np.log10(vocabulary.kept(counts)) - vocabulary.total(
+                unpack_sorted(row.names or b""), np.frombuffer(row.log_total or b""), words)
+            yield frame([{"keys": pair_keys(words, after).tobytes(), "score": score.tobytes(),
+                          "counts": vocabulary.word_counts(*totals, words).tobytes()}], PICKED)
+
+    own = contexts.select("part", F.col("contexts").alias("names"), "log_total")
+    rows = pairs.select("part", "words", "contexts", "counts").join(own, "part", "left").mapInPandas(pick, PICKED).collect()
+    keys, counts, score = (np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in (
+        ("keys", np.uint64), ("counts", np.int64), ("score", float)))
+    order = np.argsort(keys)
+    return FrequentPairs(keys[order], counts[order], score[order])
+
+
 def fit_model(docs: DataFrame, text_col: str = "text") -> KatzModel:
     """Learn from all whole texts.
 
@@ -340,12 +401,15 @@ def fit_model(docs: DataFrame, text_col: str = "text") -> KatzModel:
 
     for r in contexts.mapInPandas(pick, "i long, log_total double, log_weight double").collect():
         vocabulary.log_total[r["i"]], vocabulary.log_weight[r["i"]] = r["log_total"], r["log_weight"]
-    return KatzModel(vocabulary, pairs, contexts)
+    return KatzModel(vocabulary, pairs, contexts, frequent_pairs(vocabulary, pairs, contexts))
 
 
 TOKENS = "part int, chunk long, words binary, contexts binary, counts binary, docs binary"
 DOCS = "ids array<string>, lengths array<long>"
-SUMS = "docs binary, known binary, base binary, score binary"
+SUMS = "known binary, base binary, score binary"
+ALL = f"{TOKENS}, {DOCS}, {SUMS}"
+CHUNK_SUMS = f"chunk long, docs binary, {SUMS}"
+PICKED = "keys binary, counts binary, score binary"
 
 
 def frame(records: list[dict], *schemas: str) -> pd.DataFrame:
@@ -362,17 +426,16 @@ def beside_tables(rows: DataFrame, *tables: DataFrame) -> DataFrame:
 
 
 def sums(docs: np.ndarray, score: np.ndarray, known: np.ndarray | None = None, base: np.ndarray | None = None) -> dict:
-    """Packed sums of every document that has some."""
+    """Packed sums of every document that has some, to nine decimals."""
     places = np.flatnonzero(np.bincount(docs))
     known, base, score = (np.zeros(len(places)) if x is None else np.bincount(docs, x)[places]
                           for x in (known, base, score))
-    return {"docs": pack(places.astype(np.uint32)), "known": pack(known.astype(np.int64)), "base": base.tobytes(),
-            "score": score.tobytes()}
+    return {"docs": pack(places.astype(np.uint32)), "known": pack(known.astype(np.int64)),
+            "base": pack(np.rint(base * FRACTION).astype(np.int64)), "score": pack(np.rint(score * FRACTION).astype(np.int64))}
 
 
 def score_words(vocabulary: Vocabulary, tokens: DataFrame, pairs: DataFrame, contexts: DataFrame) -> DataFrame:
     """Sums of all that the words' parts know, and new pairs whose context lies in another part."""
-    smooth = vocabulary.tokens + 0.1 * (vocabulary.types + 1)
     nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -384,7 +447,7 @@ def score_words(vocabulary: Vocabulary, tokens: DataFrame, pairs: DataFrame, con
                 totals = unpack_sorted(row.contexts), np.frombuffer(row.log_total)
                 continue
             if row.ids is not None:
-                yield frame([{"chunk": row.chunk, "ids": row.ids, "lengths": row.lengths}], TOKENS, DOCS, SUMS)
+                yield frame([row._asdict()], ALL)
                 continue
             words, after, counts = unpack_sorted(row.words), unpack(row.contexts), unpack(row.counts, np.int64)
             if row.chunk < 0:
@@ -393,23 +456,22 @@ def score_words(vocabulary: Vocabulary, tokens: DataFrame, pairs: DataFrame, con
             docs = unpack(row.docs, np.uint32)
             seen = vocabulary.word_counts(*counted, words)
             both, old = find(*paired, pair_keys(words, after))
-            score = np.log10(np.where(old, both * vocabulary.pair_keep[np.minimum(both, DISCOUNTED + 1)],
+            score = np.log10(np.where(old, vocabulary.kept(both),
                                       vocabulary.probability(seen)))
             # The word is also the context of the next one.
-            total, common = find(vocabulary.common, vocabulary.log_total, words)
-            score -= np.where(common, total, find(*totals, words)[0])
+            score -= vocabulary.total(*totals, words)
             weight, common = find(vocabulary.common, vocabulary.log_weight, after)
             score += np.where(old, 0, weight)
-            yield frame([{"chunk": row.chunk, **sums(docs, counts * score, counts * (seen > 0), counts * np.log10(
-                (seen + 0.1) / smooth))}], TOKENS, DOCS, SUMS)
+            yield frame([{"chunk": row.chunk, **sums(docs, counts * score, counts * (seen > 0),
+                                                   counts * vocabulary.base(seen))}], ALL)
             open_ = ~old & ~common
             after, counts, docs = after[open_], counts[open_], docs[open_]
             yield frame([{"part": to, "chunk": row.chunk, "contexts": pack(after[at]), "counts": pack(counts[at]),
-                          "docs": pack(docs[at])} for to, at in by_part(vocabulary.home(after))], TOKENS, DOCS, SUMS)
+                          "docs": pack(docs[at])} for to, at in by_part(vocabulary.home(after))], ALL)
 
     return materialize(beside_tables(tokens, pairs.select("part", "words", "contexts", "counts"), contexts)
-                       .select(*frame([], TOKENS, DOCS).columns, "log_total")
-                       .mapInPandas(run, f"{TOKENS}, {DOCS}, {SUMS.replace('docs binary, ', '')}"), "word-scores")
+                       .select(*frame([], ALL).columns, "log_total")
+                       .mapInPandas(run, ALL), "word-scores")
 
 
 def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -421,7 +483,7 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
     end.  Rows that share an id, or have none, are scored each on its own; other columns
     are not carried, and an empty table gives no rows.
     """
-    vocabulary = model.vocabulary
+    vocabulary, frequent = model.vocabulary, model.frequent
     start = find(vocabulary.common, vocabulary.log_total, np.array([START]))[0][0]
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -429,11 +491,15 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
             # A task that is repeated must name its chunks alike.
             chunk = (TaskContext.get().partitionId() << 32) + n
             words, contexts, counts, places = distinct(words, lengths, by_document=True)
+            at, often = look_up(frequent.keys, pair_keys(words, contexts))
+            at, n = at[often], counts[often]
+            settled = sums(places[often], n * frequent.score[at], n, n * vocabulary.base(frequent.counts[at]))
+            words, contexts, counts, places = (x[~often] for x in (words, contexts, counts, places))
             rows = [{"part": part, "chunk": chunk, "words": pack_sorted(words[at]), "contexts": pack(contexts[at]),
                      "counts": pack(counts[at]), "docs": pack(places[at])}
                     for part, at in by_part(vocabulary.part(words, contexts))]
-            yield frame([*rows, {"part": chunk % vocabulary.parts, "chunk": chunk, "ids": ids, "lengths": lengths}],
-                        TOKENS, DOCS)
+            yield frame([*rows, {"part": chunk % vocabulary.parts, "chunk": chunk, "ids": ids, "lengths": lengths,
+                                 **settled}], ALL)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = None
@@ -444,23 +510,23 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
                 weights = unpack_sorted(row.contexts), np.frombuffer(row.log_weight)
             else:
                 score = unpack(row.counts, np.int64) * find(*weights, unpack(row.contexts))[0]
-                yield frame([{"chunk": row.chunk, **sums(unpack(row.docs, np.uint32), score)}], "chunk long", SUMS)
+                yield frame([{"chunk": row.chunk, **sums(unpack(row.docs, np.uint32), score)}], CHUNK_SUMS)
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         info = rows[rows["ids"].notna()].iloc[0]
         total = np.zeros((3, len(info["ids"])))
         for row in rows[rows["docs"].notna()].itertuples(index=False):
             total[:, unpack(row.docs, np.uint32)] += [
-                unpack(row.known, np.int64), np.frombuffer(row.base), np.frombuffer(row.score)]
+                unpack(x, np.int64) for x in (row.known, row.base, row.score)]
         return pd.DataFrame({"id": info["ids"], "n_tokens": info["lengths"], "n_known": total[0].astype(np.int64),
-                             "base_score": total[1], "score": total[2] - start})
+                             "base_score": total[1] / FRACTION, "score": total[2] / FRACTION - start})
 
     texts = small_batches(docs).select(F.col(id_col).cast("string").alias("id"), text_or_empty(text_col).alias("text"))
-    found = score_words(vocabulary, texts.mapInPandas(split, f"{TOKENS}, {DOCS}"), model.pairs, model.contexts)
+    found = score_words(vocabulary, texts.mapInPandas(split, ALL), model.pairs, model.contexts)
     asked = found.where("contexts is not null").select("part", "chunk", "contexts", "counts", "docs")
     weighed = beside_tables(asked, model.contexts.select("part", "contexts", "log_weight")).mapInPandas(
-        weigh, f"chunk long, {SUMS}")
-    ready = found.where("contexts is null").select("chunk", "ids", "lengths", *frame([], SUMS).columns)
+        weigh, CHUNK_SUMS)
+    ready = found.where("contexts is null").select("ids", "lengths", *frame([], CHUNK_SUMS).columns)
     return (ready.unionByName(weighed, allowMissingColumns=True).groupBy("chunk").applyInPandas(
         add_up, "id string, n_tokens long, n_known long, base_score double, score double")
             .select(F.col("id").cast(docs.schema[id_col].dataType).alias("doc_id"), "n_tokens", "n_known",
