@@ -38,7 +38,7 @@ BITS = 48
 END, START = (np.uint64(x) for x in (1, 2))
 CHUNK_TOKENS = 400_000
 #: Text whose word pairs are held by one part of the tables.
-PART_BYTES = 12 << 20
+PART_BYTES = 8 << 20
 #: Good-Turing discounts counts up to this one.
 DISCOUNTED = 5
 #: Documents in which very common words are sought; that decides where rows go, not any result.
@@ -242,6 +242,17 @@ def streamed(batches: Iterator[pd.DataFrame]) -> Iterator:
     return (row for batch in batches for row in batch.itertuples(index=False))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written and read back; the shuffle behind it, as large as the corpus, is deleted at once."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return materialize(df, name)
+    finally:
+        conf.set(key, before)
+
+
 def plan_parts(texts: DataFrame) -> Vocabulary:
     """How many parts the tables get, and which words are too common for one."""
     size = texts.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
@@ -295,7 +306,7 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield pd.DataFrame([(part, pack_sorted(words[at]), pack(contexts[at]), pack(counts[at].astype(np.uint32)))],
                                    columns=["part", "words", "contexts", "counts"])
 
-    return materialize(texts.mapInPandas(count, PAIRS).groupBy("part").applyInPandas(
+    return stored(texts.mapInPandas(count, PAIRS).groupBy("part").applyInPandas(
         lambda rows: merge_pairs(rows, vocabulary),
         PAIRS + ", word_spectrum array<long>, pair_spectrum array<long>, pair_sizes array<long>, types long, tokens long,"
                 " common array<long>, common_counts array<long>"), "word-pairs")
@@ -345,7 +356,7 @@ def weigh_contexts(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pd.DataFrame([(rows["part"].iloc[0], pack_sorted(contexts), np.log10(counts + kept).tobytes(),
                               np.log10(weight).tobytes())], columns=["part", "contexts", "log_total", "log_weight"])
 
-    return materialize(pairs.select("words", "contexts", "counts").mapInPandas(
+    return stored(pairs.select("words", "contexts", "counts").mapInPandas(
         gather, "part int, contexts binary, counts binary, left binary, lower binary").groupBy("part").applyInPandas(
             weigh, "part int, contexts binary, log_total binary, log_weight binary"), "word-contexts")
 
@@ -407,7 +418,7 @@ def fit_model(docs: DataFrame, text_col: str = "text") -> KatzModel:
 TOKENS = "part int, chunk long, words binary, contexts binary, counts binary, docs binary"
 DOCS = "ids array<string>, lengths array<long>"
 SUMS = "known binary, base binary, score binary"
-ALL = f"{TOKENS}, {DOCS}, {SUMS}"
+ALL = f"{TOKENS}, {DOCS}, {SUMS}, asked binary"
 CHUNK_SUMS = f"chunk long, docs binary, {SUMS}"
 PICKED = "keys binary, counts binary, score binary"
 
@@ -462,14 +473,12 @@ def score_words(vocabulary: Vocabulary, tokens: DataFrame, pairs: DataFrame, con
             score -= vocabulary.total(*totals, words)
             weight, common = find(vocabulary.common, vocabulary.log_weight, after)
             score += np.where(old, 0, weight)
-            yield frame([{"chunk": row.chunk, **sums(docs, counts * score, counts * (seen > 0),
-                                                   counts * vocabulary.base(seen))}], ALL)
-            open_ = ~old & ~common
-            after, counts, docs = after[open_], counts[open_], docs[open_]
-            yield frame([{"part": to, "chunk": row.chunk, "contexts": pack(after[at]), "counts": pack(counts[at]),
-                          "docs": pack(docs[at])} for to, at in by_part(vocabulary.home(after))], ALL)
-
-    return materialize(beside_tables(tokens, pairs.select("part", "words", "contexts", "counts"), contexts)
+            asked = ~old & ~common
+            yield frame([{"chunk": row.chunk, "contexts": pack(after[asked]), "counts": pack(counts[asked]),
+                          "asked": pack(docs[asked]),
+                          **sums(docs, counts * score, counts * (seen > 0), counts * vocabulary.base(seen))}], ALL)
+
+    return stored(beside_tables(tokens, pairs.select("part", "words", "contexts", "counts"), contexts)
                        .select(*frame([], ALL).columns, "log_total")
                        .mapInPandas(run, ALL), "word-scores")
 
@@ -501,6 +510,14 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
             yield frame([*rows, {"part": chunk % vocabulary.parts, "chunk": chunk, "ids": ids, "lengths": lengths,
                                  **settled}], ALL)
 
+    def route(rows: pd.DataFrame) -> pd.DataFrame:
+        """A chunk's open questions, sorted by where their contexts are known."""
+        contexts, counts, places = (np.concatenate([unpack(x, kind) for x in rows[name]]) for name, kind in (
+            ("contexts", np.uint64), ("counts", np.int64), ("asked", np.uint32)))
+        return frame([{"part": part, "chunk": rows["chunk"].iloc[0], "contexts": pack(contexts[at]),
+                       "counts": pack(counts[at]), "docs": pack(places[at])}
+                      for part, at in by_part(vocabulary.home(contexts))], TOKENS)
+
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = None
         for row in streamed(batches):
@@ -523,10 +540,11 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
 
     texts = small_batches(docs).select(F.col(id_col).cast("string").alias("id"), text_or_empty(text_col).alias("text"))
     found = score_words(vocabulary, texts.mapInPandas(split, ALL), model.pairs, model.contexts)
-    asked = found.where("contexts is not null").select("part", "chunk", "contexts", "counts", "docs")
+    asked = found.where("asked is not null").select("chunk", "contexts", "counts", "asked").groupBy(
+        "chunk").applyInPandas(route, TOKENS)
     weighed = beside_tables(asked, model.contexts.select("part", "contexts", "log_weight")).mapInPandas(
         weigh, CHUNK_SUMS)
-    ready = found.where("contexts is null").select("ids", "lengths", *frame([], CHUNK_SUMS).columns)
+    ready = found.select("ids", "lengths", *frame([], CHUNK_SUMS).columns)
     return (ready.unionByName(weighed, allowMissingColumns=True).groupBy("chunk").applyInPandas(
         add_up, "id string, n_tokens long, n_known long, base_score double, score double")
             .select(F.col("id").cast(docs.schema[id_col].dataType).alias("doc_id"), "n_tokens", "n_known",
