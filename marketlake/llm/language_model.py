@@ -20,8 +20,10 @@ settled where a text is read.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,9 @@ from marketlake.llm.words import mix, word_hashes
 BITS = 48
 #: Stand-ins for the end of a text, which is a token, and for its start, which is a context only.
 END, START = (np.uint64(x) for x in (1, 2))
-CHUNK_TOKENS = 400_000
+CHUNK_TOKENS = 300_000
+#: Texts are scored in so many passes, which bounds the disk that their words take on the way.
+PASSES = 3
 #: Text whose word pairs are held by one part of the tables.
 PART_BYTES = 8 << 20
 #: Good-Turing discounts counts up to this one.
@@ -189,6 +193,7 @@ class KatzModel:
 
 def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     """About ``CHUNK_TOKENS`` tokens at a time: the documents' ids and lengths, and all their words."""
+    return_memory()
     ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["id"], batch["text"], strict=True):
@@ -238,7 +243,15 @@ def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(parts[rows[0]]), rows
 
 
+def return_memory() -> None:
+    """Have freed arrays go back to the system at once, as a worker serves many stages."""
+    allocator = getattr(ctypes.CDLL(None), "mallopt", None)
+    if allocator:  # of the GNU C library; -3 names the size from which memory is mapped
+        allocator(-3, 1 << 20)
+
+
 def streamed(batches: Iterator[pd.DataFrame]) -> Iterator:
+    return_memory()
     return (row for batch in batches for row in batch.itertuples(index=False))
 
 
@@ -495,10 +508,10 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
     vocabulary, frequent = model.vocabulary, model.frequent
     start = find(vocabulary.common, vocabulary.log_total, np.array([START]))[0][0]
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pd.DataFrame], turn: int) -> Iterator[pd.DataFrame]:
         for n, (ids, lengths, words) in enumerate(chunks(batches)):
             # A task that is repeated must name its chunks alike.
-            chunk = (TaskContext.get().partitionId() << 32) + n
+            chunk = ((TaskContext.get().partitionId() * PASSES + turn) << 32) + n
             words, contexts, counts, places = distinct(words, lengths, by_document=True)
             at, often = look_up(frequent.keys, pair_keys(words, contexts))
             at, n = at[often], counts[often]
@@ -539,7 +552,10 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
                              "base_score": total[1] / FRACTION, "score": total[2] / FRACTION - start})
 
     texts = small_batches(docs).select(F.col(id_col).cast("string").alias("id"), text_or_empty(text_col).alias("text"))
-    found = score_words(vocabulary, texts.mapInPandas(split, ALL), model.pairs, model.contexts)
+    passes = [score_words(vocabulary, texts.where(F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(PASSES)) == turn)
+                          .mapInPandas(partial(split, turn=turn), ALL), model.pairs, model.contexts)
+              for turn in range(PASSES)]
+    found = reduce(DataFrame.unionByName, passes)
     asked = found.where("asked is not null").select("chunk", "contexts", "counts", "asked").groupBy(
         "chunk").applyInPandas(route, TOKENS)
     weighed = beside_tables(asked, model.contexts.select("part", "contexts", "log_weight")).mapInPandas(
