@@ -168,6 +168,25 @@ def merge_holdings(holding_log: DataFrame) -> DataFrame:
     return _keyed_merge(changes, "upsert", ["shares", "avg_cost"])
 
 
+def holding_spans(holding_log: DataFrame) -> DataFrame:
+    """Which holdings stood from which day on: ``user_id, symbol, shares, avg_cost, first_day, end_day``.
+
+    On any day the requests made up to then count, and of these the last in ``seq``
+    order decides, as in :func:`merge_holdings`.  A day's requests matter only if one
+    comes after all of the days before.  ``end_day`` is the first day on which the
+    holding no longer stands as it was, null if there is none.
+    """
+    changes = valid_changes(holding_log, holding_checks())
+    state = F.struct("seq", "op", "shares", "avg_cost")
+    days = (changes.groupBy("user_id", normalize_symbol("symbol").alias("symbol"), F.to_date("ts").alias("first_day"))
+            .agg(F.max_by(state, F.col("seq")).alias("last")))
+    w = Window.partitionBy("user_id", "symbol").orderBy("first_day")
+    earlier = F.max("last.seq").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    deciding = days.withColumn("earlier", earlier).where(F.col("earlier").isNull() | (F.col("last.seq") > F.col("earlier")))
+    return (deciding.withColumn("end_day", F.lead("first_day").over(w)).where(F.col("last.op") == "upsert")
+            .select("user_id", "symbol", "last.shares", "last.avg_cost", "first_day", "end_day"))
+
+
 def merge_watchlist(watch_log: DataFrame) -> DataFrame:
     """Watchlist snapshot: adding again only touches updated_at."""
     changes = valid_changes(watch_log, watch_checks())

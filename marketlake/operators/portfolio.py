@@ -54,17 +54,41 @@ def holders(holdings: DataFrame) -> DataFrame:
 
 def portfolio_totals(users: DataFrame, pos: DataFrame) -> DataFrame:
     """Per user: count, value, cost and P&L summed from rounded positions."""
-    agg = pos.groupBy("user_id").agg(F.count("*").alias("position_count"),
-                                     F.sum(_cents("value")).alias("_v"),
-                                     F.sum(_cents("cost_basis")).alias("_c"))
-    j = users.join(agg, "user_id", "left")
-    v = F.coalesce(F.col("_v"), F.lit(0).cast(CENTS))
-    c = F.coalesce(F.col("_c"), F.lit(0).cast(CENTS))
-    pnl_pct = percent_of(v - c, c, 2)
-    return j.select("user_id", F.coalesce("position_count", F.lit(0)).cast("long")
-                    .alias("position_count"),
-                    _round_dec(v, 2).alias("total_value"), _round_dec(c, 2).alias("total_cost"),
-                    _round_dec(v - c, 2).alias("total_pnl"), pnl_pct.alias("total_pnl_pct"))
+    agg = pos.groupBy("user_id").agg(F.count("*").alias("position_count"), *_sums("value", "cost_basis"))
+    return users.join(agg, "user_id", "left").select(
+        "user_id", F.coalesce("position_count", F.lit(0)).cast("long").alias("position_count"), *_totals())
+
+
+def _sums(value: str, cost: str) -> list[Column]:
+    return [F.sum(_cents(value)).alias("_v"), F.sum(_cents(cost)).alias("_c")]
+
+
+def _totals() -> list[Column]:
+    """Value, cost and P&L from :func:`_sums`, zeros where nothing is priced."""
+    v, c = (F.coalesce(F.col(x), F.lit(0).cast(CENTS)) for x in ("_v", "_c"))
+    return [_round_dec(v, 2).alias("total_value"), _round_dec(c, 2).alias("total_cost"),
+            _round_dec(v - c, 2).alias("total_pnl"), percent_of(v - c, c, 2).alias("total_pnl_pct")]
+
+
+def portfolio_history(spans: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per user and session date: what the holdings of that day were worth.
+
+    ``closes`` has one row per symbol and session date.  The session dates are few and
+    travel as one array, from which every span takes its own; holdings then meet closes by
+    symbol and date, so a symbol that everyone holds is spread over its dates.
+    """
+    sessions = closes.agg(F.array_sort(F.collect_set("date")).alias("sessions"))
+    held = F.filter("sessions", lambda d: (d >= F.col("first_day"))
+                    & (F.col("end_day").isNull() | (d < F.col("end_day"))))
+    days = spans.join(F.broadcast(sessions)).select(
+        "user_id", "symbol", "shares", "avg_cost", F.explode(held).alias("date"))
+    priced = days.join(closes.select("symbol", "date", "close"), ["symbol", "date"], "left").withColumns({
+        "value": _round_dec(exact_product(F.col("close"), F.col("shares")), 2),
+        "cost": F.when(F.col("close").isNotNull(), _round_dec(exact_product(F.col("avg_cost"), F.col("shares")), 2))})
+    return (priced.groupBy("user_id", "date")
+            .agg(F.count("close").alias("position_count"), F.count_if(F.col("close").isNull()).alias("unpriced_count"),
+                 *_sums("value", "cost"))
+            .select("user_id", "date", "position_count", "unpriced_count", *_totals()))
 
 
 def _user_total(pos: DataFrame) -> DataFrame:

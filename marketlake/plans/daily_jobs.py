@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from marketlake.operators import alerts as al
 from marketlake.operators import indicators as ind
 from marketlake.operators import marts, quality
+from marketlake.operators.corrections import changed_bars, repaired_metrics
 from marketlake.plans.warehouse import TABLES, Warehouse
 from marketlake.schemas import METRICS_COLUMNS
 from marketlake.session import new_run_dir
-from marketlake.sources.lake import PartitionedTable
-from marketlake.sources.market import universe
+from marketlake.sources.lake import PartitionedTable, VersionedTable
+from marketlake.sources.market import normalize_bars, universe
 
 TARGET_DATE = "2024-12-31"
 REPLAY_FIRST = "2023-01-03"
@@ -103,6 +104,49 @@ def backfill_metrics(spark: SparkSession, data_dir: str, path: str | None = None
     return PartitionedTable(spark, path).read().select(*METRICS_COLUMNS)
 
 
+def repair_silver(spark: SparkSession, silver_path: str, landed: DataFrame, tickers: DataFrame,
+                  since: str, run_time=None) -> DataFrame:
+    """Bring stored silver up to date with bars that landed at or after ``since``.
+
+    Affected rows are replaced or added; all others, also those of the same dates, stay
+    as they are, with the time of their own run.  A run that finds nothing new writes
+    nothing.  Returns the affected rows.
+    """
+    table, work = PartitionedTable(spark, silver_path), new_run_dir(spark, "repair")
+    silver = table.read()
+    changes = VersionedTable(spark, f"{work}/changed_bars")
+    changes.write(changed_bars(silver, landed, tickers, since))
+    repairs = VersionedTable(spark, f"{work}/repaired_metrics")
+    repairs.write(ind.stamp(repaired_metrics(silver, changes.read()), run_time))
+    repaired = repairs.read()
+    if repaired.isEmpty():
+        return repaired
+    rows = repaired.select(*METRICS_COLUMNS)
+    kept = (silver.join(repaired.select("date").distinct(), "date", "left_semi")
+            .join(repaired, ["symbol", "date"], "left_anti").select(*METRICS_COLUMNS))
+    # Written aside first: the dates to be replaced are being read here.
+    dates = VersionedTable(spark, f"{work}/dates")
+    dates.write(kept.unionByName(rows))
+    table.replace(dates.read())
+    return repaired
+
+
+def repair_late_bars(spark: SparkSession, data_dir: str, cutoff: str = "2024-12-02 00:00:00",
+                     path: str | None = None) -> DataFrame:
+    """Silver as of ``cutoff``, repaired with all that landed since: the rows that changed.
+
+    With a ``path`` that holds silver already, only the repair runs.
+    """
+    path = path or f"{new_run_dir(spark, 'repair')}/silver"
+    landing = Warehouse(spark, data_dir).landing
+    table = PartitionedTable(spark, path)
+    if not table.exists():
+        known = landing.daily_bars.where(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        table.replace(ind.stamp(ind.indicators(normalize_bars(known, landing.tickers))).select(*METRICS_COLUMNS))
+    return repair_silver(spark, path, landing.daily_bars, landing.tickers, cutoff).select(
+        "symbol", "date", "is_new", "close", "volume", *ind.INDICATOR_COLUMNS)
+
+
 def replay_daily_runs(spark: SparkSession, data_dir: str, first: str = REPLAY_FIRST,
                       last: str = REPLAY_LAST, path: str | None = None) -> DataFrame:
     """Silver as the daily job leaves it after running every date in

@@ -75,6 +75,11 @@ def recent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.recent_bars(live_table_batch(spark, data_dir))
 
 
+def intraday_bars_by_minute(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE) -> DataFrame:
+    """The session's bars minute by minute, for charts."""
+    return live.bars_by_minute(live_table_batch(spark, data_dir, session_date), session_date)
+
+
 def live_vs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     bar = live.latest_bar(live_table_batch(spark, data_dir))
     return live.live_vs_daily(bar, market.latest_daily(Warehouse(spark, data_dir).mart))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import indicators as ind
 from marketlake.operators import marts
 from marketlake.sources.lake import VersionedTable
-from marketlake.sources.market import normalize_bars, read_tickers
+from marketlake.sources.market import normalize_bars, one_listing, read_tickers
 from marketlake.sources.tables import Landing
 
 
@@ -66,6 +66,11 @@ class Warehouse:
     def mart(self) -> DataFrame:
         return marts.context_mart(self.fact, self.dim)
 
+    @cached_property
+    def single_mart(self) -> DataFrame:
+        """The context mart with one row per symbol and date, also for symbols listed twice."""
+        return marts.context_mart(self.fact, one_listing(self.dim))
+
     @cached_property
     def sector(self) -> DataFrame:
         return marts.sector_daily(self.fact, self.dim)
