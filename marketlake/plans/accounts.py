@@ -151,6 +151,15 @@ class Accounts:
         return (self.holdings.select("user_id").unionByName(self.watchlist.select("user_id"))
                 .distinct())
 
+    @cached_property
+    def move_watchers(self) -> DataFrame:
+        """Who wants to hear of which symbol's moves, and from what size on."""
+        keys = (self.holdings.select("user_id", F.lit(al.PORTFOLIO).alias("source_scope"), "symbol")
+                .unionByName(self.watchlist.select("user_id", F.lit(al.WATCHLIST).alias("source_scope"), "symbol")))
+        wanted = self.prefs.where("daily_move_alerts_enabled").select(
+            "user_id", F.col("daily_move_threshold_pct").alias("threshold"))
+        return self._stored("move_watchers", keys.join(wanted, "user_id"))
+
     def run_time_col(self):
         if self.run_time is None:
             return F.localtimestamp()

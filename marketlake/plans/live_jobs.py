@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import live, market
+from marketlake.plans.accounts import Accounts
 from marketlake.plans.warehouse import Warehouse
 from marketlake.session import new_run_dir
 from marketlake.sources import feed
 from marketlake.sources.lake import VersionedTable
 from marketlake.sources.tables import read_table, table_path
-from marketlake.streaming.intraday import (LIVE_COLUMNS, keep_last_arrival, session_bars,
-                                           start_intraday_upsert)
+from marketlake.streaming.intraday import (LIVE_COLUMNS, LiveTable, MoveAlerts, SessionTables, keep_last_arrival,
+                                           latest_bar_stream, session_bars, start_intraday_upsert, start_stream,
+                                           status_view)
 
 SESSION_DATE = "2024-12-31"
 
@@ -55,6 +57,40 @@ def intraday_upsert(spark: SparkSession, data_dir: str, session_date: str = SESS
     return table.read()
 
 
+def intraday_history(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE,
+                     root: str | None = None) -> DataFrame:
+    """Run the live table across all sessions up to ``session_date`` and return the finished ones' bars."""
+    tables = SessionTables(spark, root or new_run_dir(spark, "sessions"))
+    start_stream(tables, table_path(data_dir, "bar_feed"), session_date).awaitTermination()
+    return tables.read_history()
+
+
+def live_move_alerts(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE,
+                     root: str | None = None) -> DataFrame:
+    """Run the live table with alerts for held and watched symbols that move by the user's threshold."""
+    root = root or new_run_dir(spark, "move_alerts")
+    alerts = MoveAlerts(spark, f"{root}/alerts", Accounts(spark, data_dir).move_watchers)
+    table = LiveTable(spark, root, views=[alerts])
+    start_stream(table, table_path(data_dir, "bar_feed"), session_date).awaitTermination()
+    return alerts.read()
+
+
+def live_views(spark: SparkSession, data_dir: str, session_date: str = SESSION_DATE,
+               root: str | None = None) -> dict[str, DataFrame]:
+    """The streaming forms of ``latest_bar``, ``stream_status`` and ``live_vs_daily``, by those names."""
+    root, feed_path = root or new_run_dir(spark, "live_views"), table_path(data_dir, "bar_feed")
+    view, update = status_view(spark, f"{root}/status")
+    queries = [start_stream(LiveTable(spark, f"{root}/table", views=[update]), feed_path, session_date)]
+    views = {"stream_status": view}
+    daily = market.latest_daily(Warehouse(spark, data_dir).mart)
+    for name, static in (("latest_bar", None), ("live_vs_daily", daily)):
+        query, views[name] = latest_bar_stream(spark, feed_path, session_date, f"{root}/{name}", static)
+        queries.append(query)
+    for query in queries:
+        query.awaitTermination()
+    return {name: view.read() for name, view in views.items()}
+
+
 def encode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON messages of the live table, also written to a folder as JSON lines."""
     messages = feed.encode_bars(live_table_batch(spark, data_dir))

@@ -88,3 +88,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def rename_path(spark: SparkSession, path: str, to: str) -> None:
+    fs, hpath = _fs(spark, path)
+    if not fs.rename(hpath, _fs(spark, to)[1]):
+        raise OSError(f"could not rename {path} to {to}")
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder.  Callers pass only what they wrote themselves."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
