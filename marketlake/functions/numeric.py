@@ -35,6 +35,14 @@ def round_half(c: Column | str, places: int) -> Column:
     return F.round(col_(c), places).cast("double")
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def plain_number(c: Column | str) -> Column:
+    """The text if it writes a plain number; casts alone also take ``3D``, ``1.5f`` or ``nan``."""
+    return F.when(col_(c).rlike(NUMBER), col_(c))
+
+
 def safe_div(num: Column, den: Column) -> Column:
     """``num / den``, NULL when the denominator is NULL or 0 (never raises)."""
     return F.when(den != 0, F.try_divide(num, den))

@@ -182,6 +182,38 @@ def stamp_sent(store: DataFrame, delivered_users: DataFrame, now_ntz: Column) ->
         else F.col(c) for c in STORE_COLUMNS])
 
 
+MESSAGE_KEY = ["kind", "recipient", "for_date"]
+
+
+def brief_messages(due: DataFrame, briefs: DataFrame, alerts: DataFrame, without_brief: str) -> DataFrame:
+    """One message per due user, with the number of the user's alerts."""
+    counts = alerts.groupBy("user_id").agg(F.count("*").alias("item_count"))
+    return (due.join(briefs.select("user_id", "brief_text"), "user_id", "left").join(counts, "user_id", "left")
+            .select(F.lit("brief").alias("kind"), F.col("user_id").alias("recipient"), "chat_id",
+                    F.col("local_date").alias("for_date"), F.coalesce("item_count", F.lit(0)).cast("long").alias("item_count"),
+                    F.coalesce("brief_text", F.lit(without_brief)).alias("message")))
+
+
+def digest_message(latest: DataFrame, anomaly_rows: DataFrame) -> DataFrame:
+    """The signal digest of the latest date as one message to all, also on a quiet day."""
+    day = latest.select(F.col("latest_date").alias("date"))
+    digest = signal_digest(anomaly_rows.join(F.broadcast(day), "date", "left_semi"))
+    more = F.when(F.col("omitted") > 0, F.format_string("and %d more", F.col("omitted")))
+    text = F.when(F.col("anomaly_count") > 0, F.concat_ws(
+        "\n", F.format_string("%d signals on %s", F.col("anomaly_count"), F.col("date").cast("string")), "message", more))
+    return day.join(digest, "date", "left").select(
+        F.lit("digest").alias("kind"), F.lit("all").alias("recipient"), F.lit(None).cast("long").alias("chat_id"),
+        F.col("date").alias("for_date"), F.coalesce("anomaly_count", F.lit(0)).cast("long").alias("item_count"),
+        F.coalesce(text, F.concat(F.lit("No signals on "), F.coalesce(F.col("date").cast("string"), F.lit("any date"))))
+        .alias("message"))
+
+
+def add_messages(outbox: DataFrame, messages: DataFrame) -> DataFrame:
+    """The outbox with new messages; one of the same kind, recipient and date is replaced."""
+    same = [F.col(f"o.{c}").eqNullSafe(F.col(f"m.{c}")) for c in MESSAGE_KEY]
+    return outbox.alias("o").join(messages.alias("m"), same, "left_anti").unionByName(messages)
+
+
 SIGNAL_TAGS = [("is_oversold", "oversold"), ("is_overbought", "overbought"),
                ("is_volume_spike", "volume spike"), ("is_large_move", "large move")]
 

@@ -143,8 +143,8 @@ def weighted_daily_change(users: DataFrame, pos: DataFrame) -> DataFrame:
     chg = F.coalesce(F.col("daily_pct_change"), F.lit(0.0)).cast(MONEY_DECIMAL)
     agg = pos.groupBy("user_id").agg(F.sum(_cents("value") * chg).alias("_vc"),
                                      F.sum(_cents("value")).alias("_total"))
-    wdc = F.when(F.col("_total").isNull() | (F.col("_total") == 0), F.lit(0.0)).otherwise(
-        _round_dec(F.try_divide(F.col("_vc"), F.col("_total")), 2))
+    # A change is a percentage already, hence the hundred.
+    wdc = F.coalesce(percent_of(F.col("_vc"), F.col("_total") * 100, 2), F.lit(0.0))
     return users.join(agg, "user_id", "left").select("user_id", wdc.alias("weighted_daily_change"))
 
 

@@ -90,9 +90,9 @@ def compute_daily(spark: SparkSession, bronze_path: str, silver_path: str, targe
 
 
 def daily_metrics(spark: SparkSession, data_dir: str, target_date: str = TARGET_DATE) -> DataFrame:
-    """Land bronze, then run the daily indicator job for ``target_date``."""
+    """Land the bars that the day's indicators look back on, then compute them."""
     root = new_run_dir(spark, "daily_metrics")
-    land_bronze(Warehouse(spark, data_dir).bars, f"{root}/bronze")
+    land_bronze(ind.in_lookback(Warehouse(spark, data_dir).bars, target_date), f"{root}/bronze")
     return compute_daily(spark, f"{root}/bronze", f"{root}/silver", target_date)
 
 
@@ -315,7 +315,7 @@ def daily_market_run(spark: SparkSession, data_dir: str, today: str = "2025-01-0
                   f"null close {gate['null_close']}, null volume {gate['null_volume']}, "
                   f"missing symbols {cov[0]['missing_count'] if cov else 'all'}")
     if go:
-        land_bronze(wh.bars, f"{root}/bronze")
+        land_bronze(ind.in_lookback(wh.bars, target), f"{root}/bronze")
         day = compute_daily(spark, f"{root}/bronze", f"{root}/silver", target)
         go = step("compute", "ok", day.count(), f"silver rows for {target}")
     if go:

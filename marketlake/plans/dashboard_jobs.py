@@ -41,6 +41,9 @@ def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+NOTHING_PRICED = "No priced positions yet."
+
+
 def _money(c: Column) -> Column:
     return F.format_number(F.coalesce(c, F.lit(0.0)), 2)
 
@@ -50,11 +53,14 @@ def _signed(c: Column) -> Column:
     return F.concat(F.when(v >= 0, F.lit("+")).otherwise(F.lit("")), F.format_number(v, 2))
 
 
-def portfolio_briefs(spark: SparkSession, data_dir: str, top_holdings: int = 5,
-                     top_watch: int = 3, top_alerts: int = 5) -> DataFrame:
+def portfolio_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's daily brief."""
+    return briefs(Accounts(spark, data_dir))
+
+
+def briefs(acc: Accounts, top_holdings: int = 5, top_watch: int = 3, top_alerts: int = 5) -> DataFrame:
     """Per user with holdings or a watchlist: the brief's figures, its lists
-    and the rendered text (a short form when nothing is held)."""
-    acc = Accounts(spark, data_dir)
+    and the rendered text (a short form when nothing is priced)."""
     users = acc.alert_users
     pos = acc.positions
     holdings = (pos.where(F.col("rank") <= top_holdings)
@@ -73,6 +79,11 @@ def portfolio_briefs(spark: SparkSession, data_dir: str, top_holdings: int = 5,
          .join(acc.weighted_change, "user_id", "left").join(holdings, "user_id", "left")
          .join(watch, "user_id", "left").join(alerts, "user_id", "left"))
     has_positions = F.coalesce(F.col("position_count"), F.lit(0)) > 0
+    listed = [
+        F.concat(F.lit("Watching: "), F.array_join(F.transform(
+            F.coalesce("watched", F.array()), lambda h: h["symbol"]), ", ")),
+        F.concat(F.lit("Alerts: "), F.array_join(F.transform(
+            F.coalesce("alerts", F.array()), lambda a: a["title"]), "; "))]
     lines = F.concat_ws(
         "\n",
         F.format_string("Portfolio value %s (P&L %s, %s%%), today %s%%", _money(F.col("total_value")),
@@ -82,13 +93,8 @@ def portfolio_briefs(spark: SparkSession, data_dir: str, top_holdings: int = 5,
                         F.col("best_symbol"), _signed(F.col("best_pnl_pct")),
                         F.col("worst_symbol"), _signed(F.col("worst_pnl_pct"))),
         F.concat(F.lit("Holdings: "), F.array_join(F.transform(
-            F.coalesce("top_holdings", F.array()), lambda h: h["symbol"]), ", ")),
-        F.concat(F.lit("Watching: "), F.array_join(F.transform(
-            F.coalesce("watched", F.array()), lambda h: h["symbol"]), ", ")),
-        F.concat(F.lit("Alerts: "), F.array_join(F.transform(
-            F.coalesce("alerts", F.array()), lambda a: a["title"]), "; ")))
-    empty = F.concat(F.lit("No priced positions yet. Watching: "), F.array_join(F.transform(
-        F.coalesce("watched", F.array()), lambda h: h["symbol"]), ", "))
+            F.coalesce("top_holdings", F.array()), lambda h: h["symbol"]), ", ")), *listed)
+    empty = F.concat_ws("\n", F.lit(NOTHING_PRICED), *listed)
     return j.select("user_id", has_positions.alias("has_positions"), "position_count",
                     "total_value", "total_pnl", "total_pnl_pct", "weighted_daily_change",
                     "top_symbol", "best_symbol", "worst_symbol", "top_holdings", "watched", "alerts",

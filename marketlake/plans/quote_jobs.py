@@ -55,10 +55,12 @@ def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir)
     as_of = _as_of_value(feed)
     quotes = qt.normalize_quotes(feed)
+    fresh, batch = qt.fresh_quotes(quotes, as_of), qt.latest_batch_quotes(feed, quotes, as_of)
     mart = Warehouse(spark, data_dir).mart
-    return qt.resolve_benchmarks(
-        qt.fresh_quotes(quotes, as_of), qt.latest_batch_quotes(feed, quotes, as_of),
-        market.last_close_change(mart), market.proxy_benchmarks(market.latest_snapshot(mart)))
+    changes, proxies = market.last_close_change(mart), market.proxy_benchmarks(market.latest_snapshot(mart))
+    # The few quotes usually answer; only without them is the warehouse read.
+    quoted = qt.resolve_benchmarks(fresh, batch, changes.limit(0), proxies.limit(0))
+    return quoted if not quoted.isEmpty() else qt.resolve_benchmarks(fresh, batch, changes, proxies)
 
 
 def resolve_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,11 +130,13 @@ def apply_chat_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     chat changes applied and the keys before and after.
     """
     lg = Landing(spark, data_dir)
-    changes = text.extract_changes(lg.chat_log, universe(lg.tickers))
     root = new_run_dir(spark, "chat_changes")
+    found = VersionedTable(spark, f"{root}/changes")
+    found.write(text.extract_changes(lg.chat_log, universe(lg.tickers)))
+    changes = found.read()
 
     def appended(log: DataFrame, rows: DataFrame) -> DataFrame:
-        top = log.agg(F.max("seq").alias("_top"))
+        top = log.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_top"))
         seq = F.col("_top") + F.col("message_id")
         return log.unionByName(rows.join(F.broadcast(top)).withColumn("seq", seq).drop("_top"),
                                allowMissingColumns=True)

@@ -135,6 +135,6 @@ def test_segment_articles_breaks_after_company_list(spark):
     for c in news.KEY:
         stories = stories.withColumn(c, F.lit(None).cast("string"))
     got = {r.id: (r.title, r.paragraphs) for r in news.segment_articles(stories).collect()}
-    assert got["a"] == ("Up", ["Shares rose. Companies mentioned: Abc (ABC), Def (DEF).",
+    assert got["a"] == ("Up", ["Shares rose. Companies mentioned in this release include: Abc (ABC), Def (DEF).",
                                "One. Two. Three.", "Four."])
     assert not got["b"][1]
