@@ -254,9 +254,10 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     """
     signatures = sign_documents(docs, shingle_words, id_col, text_col)
     with_words = signatures.where("set_digest is not null and doc_id is not null")
-    classes = materialize(with_words.groupBy("set_digest").agg(F.min("doc_id").alias("node")), "equal-sets")
-    nodes = materialize(with_words.join(classes, F.col("doc_id") == F.col("node"), "left_semi")
-                        .select(F.col("doc_id").alias("node"), "signature"), "representatives")
+    classes = materialize(with_words.groupBy("set_digest").agg(
+        F.min(F.struct(F.col("doc_id").alias("node"), "signature")).alias("first")).select("set_digest", "first.*"),
+                          "equal-sets")
+    nodes = classes.select("node", "signature")
     members = buckets(nodes)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
 
@@ -284,8 +285,9 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
         pairs = likely(later_pairs(members, stars, done, upto, percent), percent / 100)
         if not pairs.isEmpty():
             found = materialize(links(compared(pairs, texts, shingle_words, percent)), "links")
-            stars = connect(stars.unionByName(found))
-        done, upto = upto, upto * 8
+            if not found.isEmpty():
+                stars = connect(stars.unionByName(found))
+        done, upto = upto, upto * 64
 
     roots = classes.join(stars, "node", "left").select("set_digest", F.coalesce("root", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from marketlake.llm import exact_dedup, near_dedup
+import pytest
+
+from marketlake.llm import components, exact_dedup, near_dedup
 from marketlake.llm.components import connect
 
 SCHEMA = "doc_id long, text string, digest string, doc string, row int"
@@ -123,7 +125,9 @@ def test_posterior_bound_keeps_true_pairs():
     assert needed[140] < 0.8 * 140
 
 
-def test_components_of_a_long_path(spark):
+@pytest.mark.parametrize("few", [0, 200_000])
+def test_components_of_a_long_path(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_EDGES", few)
     path = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (7, 7)], "node long, root long")
     found = {r.node: r.root for r in connect(path).collect()}
     assert found == {**{i: 1 for i in range(2, 41)}, 51: 50}
