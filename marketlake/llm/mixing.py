@@ -83,7 +83,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
                       .join(targets[d], d).join(factors[d].withColumnRenamed(f"{d}_factor", "old"), d)
                       .select(d, F.when(F.col("mass") > 0, F.col("target") / F.col("mass"))
                               .otherwise(0.0).alias(f"{d}_factor"),
-                              F.abs(F.col("mass") * F.col("old") / F.col("target") - 1).alias("off")))
+                              F.when(F.col("target") > 0, F.abs(F.col("mass") * F.col("old") / F.col("target") - 1))
+                              .alias("off")))
             fitted = materialize(fitted, f"{d}-factors")
             if d == dims[0]:
                 off = fitted.agg(F.max("off")).first()[0] or 0.0

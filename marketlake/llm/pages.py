@@ -40,6 +40,15 @@ FURNITURE_WORDS = {
     "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share",
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that say where such furniture stands or how it is made up.
+LAYOUT_WORDS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "desktop", "fixed", "form", "global",
+    "group", "icons", "inner", "item", "items", "layout",
+    "left", "link", "links", "list", "main", "mobile", "outer", "page",
+    "panel", "posts", "primary", "right", "row", "secondary", "section", "site", "slot", "stories", "thread", "top",
+    "unit", "wrap", "wrapper"}
+#: All that may stand in the head; any other element ends it, with or without an end tag.
+HEAD_CONTENT = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 ARTICLES = {"article", "main"}
 #: Elements that hold the page and are never furniture, whatever their class says.
 HOLDERS = ARTICLES | {"html", "body"}
@@ -58,15 +67,18 @@ class Part:
 
 
 def is_wrapper(name: str, attributes: str) -> bool:
-    """Whether an element is a form or has a class, id or role that names furniture."""
+    """Whether an element is a form or has a class, id or role that names furniture.
+
+    The whole name must: ``share-buttons`` does, ``share-price`` doesn't.
+    """
     if name == "form":
         return True
     if name in HOLDERS or "=" not in attributes:
         return False
     for found in NAMED.finditer(attributes):
         for value in (found[1] or found[2] or found[3] or "").lower().split():
-            words = re.split(r"[-_]+", value)
-            if words[0] not in ("no", "has", "with") and not FURNITURE_WORDS.isdisjoint(words):
+            words = {word for word in re.split(r"[-_\d]+", value) if word}
+            if words <= FURNITURE_WORDS | LAYOUT_WORDS and not words <= LAYOUT_WORDS:
                 return True
     return False
 
@@ -96,9 +108,16 @@ def choose_shown(parts: list[Part]) -> None:
             part.shown = part.depth == least
 
 
+def left_open(name: str, html: str, at: int) -> bool:
+    """Whether an element has no end tag from a place on."""
+    return re.compile(rf"</{re.escape(name)}\b", re.I).search(html, at) is None
+
+
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The page's lines and whether they lie in an article or main element.
 
+    Furniture that lacks its end tag ends where the page's body, an article or a main element
+    starts, and hides nothing if there is none.
     Only furniture leaves empty lines; neighbouring blocks have none between them.
     """
     page, furniture = Part(), Part(shown=False)
@@ -130,10 +149,18 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
                     count[last] -= 1
                     if last == name:
                         break
-        elif name not in VOID:
+            continue
+        if part is furniture and (count["head"] and name not in HEAD_CONTENT or name in HOLDERS):
+            kept = next(i for i, (_, outer) in enumerate([*opened, ("", furniture)]) if outer is furniture) - 1
+            if opened[kept][0] == "head" or left_open(opened[kept][0], html, at):
+                part = opened[kept][1]
+                for closed, _ in opened[kept:]:
+                    count[closed] -= 1
+                del opened[kept:]
+        if name not in VOID:
             opened.append((name, part))
             count[name] += 1
-            if name in FURNITURE:
+            if name in FURNITURE and (name in RAW or name == "head" or not left_open(name, html, at)):
                 part = furniture
             elif part is not furniture and (name in ARTICLES or is_wrapper(name, tag[3])):
                 part = Part(part, name, part.in_article or name in ARTICLES)

@@ -117,6 +117,25 @@ def test_wrappers_of_the_whole_page_are_no_furniture():
     assert pages.main_text(short) == f"Short.\n\n{text}"
 
 
+def test_pages_without_optional_end_tags():
+    text = "The report of the committee was read and discussed at length by all who attended the meeting."
+    for page in (f"<head><title>T</title><body><article><p>{text}</article>",
+                 f"<html><head><meta charset=utf-8><title>T</title><p>{text}",
+                 f"<head><title>T</title></head><body><nav><a>Home</a><article><p>{text}</article></body>",
+                 f"<body><nav><a>Home</a></nav><header><h2>Site</h2><nav>x</nav><main><p>{text}</main>",
+                 f"<body><aside><article>teaser</article></aside><article><p>{text}</article>"):
+        assert pages.main_text(page) == text, page
+
+
+def test_only_whole_names_mark_furniture():
+    text = "The report of the committee was read and discussed at length by all who attended the meeting."
+    for name in ("share-price", "ad-hoc", "social-policy", "search-results-in-biology", "no-sidebar", "main", "page"):
+        page = f"<article><p>{text}</p><div class='{name}'>Kept.</div></article>"
+        assert pages.main_text(page) == f"{text}\n\nKept.", name
+    for name in ("ad", "share-buttons", "site-footer", "ad-slot-2", "comment_list"):
+        assert pages.main_text(f"<article><p>{text}</p><div class='x {name}'>Gone.</div></article>") == text, name
+
+
 def test_pages_keep_odd_rows(spark):
     rows = spark.createDataFrame([(1, None, None), (1, "u", "<p>a"), (None, "v", "<p>b")],
                                  "page_id long, url string, html string")

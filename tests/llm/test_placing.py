@@ -38,6 +38,13 @@ def test_raking_meets_all_targets(spark):
             assert abs(mass - shares[value] / sum(shares.values())) < 0.002
 
 
+def test_values_without_a_target_leave_the_mix(spark):
+    docs = spark.createDataFrame([(i, "some words here", f"s{i % 3}", "en") for i in range(300)],
+                                 "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix_to_targets(docs, keep=0.2, wanted={"source": {"s0": 1}})
+    assert {r.source for r in mixed.where("sampled").join(docs, "doc_id").select(docs["source"]).collect()} == {"s0"}
+
+
 def test_mix_draws_the_share_it_promises(spark):
     docs = spark.createDataFrame(
         [(i, "word " * (1 + i % 9), None if i % 11 == 0 else "en", "big" if i % 3 else f"s{i % 5}", 0, 0, 0)
