@@ -287,7 +287,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
             found = materialize(links(compared(pairs, texts, shingle_words, percent)), "links")
             if not found.isEmpty():
                 stars = connect(stars.unionByName(found))
-        done, upto = upto, upto * 64
+        done, upto = upto, upto * 32
 
     roots = classes.join(stars, "node", "left").select("set_digest", F.coalesce("root", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
