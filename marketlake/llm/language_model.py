@@ -24,6 +24,7 @@ import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ BITS = 48
 END, START = (np.uint64(x) for x in (1, 2))
 CHUNK_TOKENS = 300_000
 #: Texts are scored in so many passes, which bounds the disk that their words take on the way.
-PASSES = 3
+PASSES = 2
 #: Text whose word pairs are held by one part of the tables.
 PART_BYTES = 8 << 20
 #: Good-Turing discounts counts up to this one.
@@ -442,6 +443,11 @@ def frame(records: list[dict], *schemas: str) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([r.get(c) for r in records], dtype=object) for c in columns})
 
 
+def in_frames(records: Iterator[dict], schema: str) -> Iterator[pd.DataFrame]:
+    """Records a hundred at a time, as a table of its own costs more than most of them."""
+    return (frame(list(some), schema) for some in batched(records, 100))
+
+
 def beside_tables(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """The rows of each part in one stream, behind that part of the tables."""
     for table in tables:
@@ -462,7 +468,7 @@ def score_words(vocabulary: Vocabulary, tokens: DataFrame, pairs: DataFrame, con
     """Sums of all that the words' parts know, and new pairs whose context lies in another part."""
     nothing = np.empty(0, np.uint64), np.empty(0, np.int64)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def results(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         part = None
         for row in streamed(batches):
             if row.part != part:
@@ -471,7 +477,7 @@ def score_words(vocabulary: Vocabulary, tokens: DataFrame, pairs: DataFrame, con
                 totals = unpack_sorted(row.contexts), np.frombuffer(row.log_total)
                 continue
             if row.ids is not None:
-                yield frame([row._asdict()], ALL)
+                yield row._asdict()
                 continue
             words, after, counts = unpack_sorted(row.words), unpack(row.contexts), unpack(row.counts, np.int64)
             if row.chunk < 0:
@@ -487,13 +493,13 @@ def score_words(vocabulary: Vocabulary, tokens: DataFrame, pairs: DataFrame, con
             weight, common = find(vocabulary.common, vocabulary.log_weight, after)
             score += np.where(old, 0, weight)
             asked = ~old & ~common
-            yield frame([{"chunk": row.chunk, "contexts": pack(after[asked]), "counts": pack(counts[asked]),
-                          "asked": pack(docs[asked]),
-                          **sums(docs, counts * score, counts * (seen > 0), counts * vocabulary.base(seen))}], ALL)
+            yield {"chunk": row.chunk, "contexts": pack(after[asked]), "counts": pack(counts[asked]),
+                   "asked": pack(docs[asked]),
+                   **sums(docs, counts * score, counts * (seen > 0), counts * vocabulary.base(seen))}
 
     return stored(beside_tables(tokens, pairs.select("part", "words", "contexts", "counts"), contexts)
                        .select(*frame([], ALL).columns, "log_total")
-                       .mapInPandas(run, ALL), "word-scores")
+                       .mapInPandas(lambda batches: in_frames(results(batches), ALL), ALL), "word-scores")
 
 
 def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -531,7 +537,7 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
                        "counts": pack(counts[at]), "docs": pack(places[at])}
                       for part, at in by_part(vocabulary.home(contexts))], TOKENS)
 
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
         part = None
         for row in streamed(batches):
             if row.part != part:
@@ -540,7 +546,7 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
                 weights = unpack_sorted(row.contexts), np.frombuffer(row.log_weight)
             else:
                 score = unpack(row.counts, np.int64) * find(*weights, unpack(row.contexts))[0]
-                yield frame([{"chunk": row.chunk, **sums(unpack(row.docs, np.uint32), score)}], CHUNK_SUMS)
+                yield {"chunk": row.chunk, **sums(unpack(row.docs, np.uint32), score)}
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         info = rows[rows["ids"].notna()].iloc[0]
@@ -559,7 +565,7 @@ def score_texts(model: KatzModel, docs: DataFrame, id_col: str = "doc_id", text_
     asked = found.where("asked is not null").select("chunk", "contexts", "counts", "asked").groupBy(
         "chunk").applyInPandas(route, TOKENS)
     weighed = beside_tables(asked, model.contexts.select("part", "contexts", "log_weight")).mapInPandas(
-        weigh, CHUNK_SUMS)
+        lambda batches: in_frames(weigh(batches), CHUNK_SUMS), CHUNK_SUMS)
     ready = found.select("ids", "lengths", *frame([], CHUNK_SUMS).columns)
     return (ready.unionByName(weighed, allowMissingColumns=True).groupBy("chunk").applyInPandas(
         add_up, "id string, n_tokens long, n_known long, base_score double, score double")
