@@ -41,7 +41,7 @@ BITS = 48
 END, START = (np.uint64(x) for x in (1, 2))
 CHUNK_TOKENS = 300_000
 #: Texts are scored in so many passes, which bounds the disk that their words take on the way.
-PASSES = 2
+PASSES = 3
 #: Text whose word pairs are held by one part of the tables.
 PART_BYTES = 8 << 20
 #: Good-Turing discounts counts up to this one.
