@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.numeric import round_half, safe_div
+from marketlake.functions.numeric import round_half, safe_div, to_decimal
 
 SNAPSHOT_COLUMNS = ["symbol", "company_name", "sector", "market_cap_tier", "date", "close",
                     "pct_change", "rsi_14", "sma_20", "sma_50", "volume_zscore"]
@@ -248,3 +248,23 @@ def proxy_benchmarks(snapshot: DataFrame, equal_symbol: str = "EQW", equal_label
                  round_half(safe_div(F.col("w_close"), F.col("w_sum")), 2).alias("close"),
                  round_half(safe_div(F.col("w_chg"), F.col("w_sum")), 2).alias("pct_change")))
     return agg.select(F.inline(rows))
+
+
+def sector_rotation(sector_daily: DataFrame) -> DataFrame:
+    """How each sector's mean RSI and mean change moved since the session before.
+
+    A sector without a row on that session has no shift; older rows don't stand in.
+    """
+    calendar = sector_daily.agg(F.array_sort(F.collect_set("date")).alias("sessions"))
+    before = calendar.select(F.inline(F.transform(
+        "sessions", lambda d, i: F.struct(d.alias("date"), F.get("sessions", i - 1).alias("session_before")))))
+    means = ["avg_rsi", "avg_pct_change"]
+    last = F.lag(F.struct("date", *means)).over(Window.partitionBy("sector").orderBy("date"))
+    rows = sector_daily.select("sector", "date", *means, last.alias("last")).join(F.broadcast(before), "date", "left")
+
+    def shift(mean: str) -> Column:
+        return F.when(F.col("last.date") == F.col("session_before"),
+                      round_half(to_decimal(mean) - to_decimal(F.col("last")[mean]), 2))
+
+    return rows.select("sector", "date", *means, shift("avg_rsi").alias("rsi_shift"),
+                       shift("avg_pct_change").alias("change_shift"))

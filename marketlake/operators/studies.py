@@ -1,13 +1,16 @@
-"""How markets moved after signals, news and research notes."""
+"""How markets moved after signals, news and research notes, and what people took an interest in."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import percent_of, safe_div, to_decimal
 from marketlake.functions.text import is_blank, normalize_symbol
 from marketlake.operators.asof import join_as_of
+from marketlake.operators.ledger import holding_checks, valid_changes, watch_checks
 from marketlake.operators.news import KEY, parse_story_time
 
 SIGNALS = ["is_oversold", "is_overbought", "is_volume_spike", "is_above_sma50", "is_large_move"]
@@ -69,3 +72,29 @@ def note_outcomes(notes: DataFrame, closes: DataFrame) -> DataFrame:
     return (join_as_of(written, before, ["symbol"], "day").join(latest, "symbol", "left")
             .select("user_id", "note_id", "symbol", "note_type", "start_date", "start_close", "last_date", "last_close",
                     F.when(start != 0, percent_of(last - start, start, 2)).alias("change_pct")))
+
+
+INTEREST_COUNTS = ["question_count", "asker_count", "story_count", "watcher_count", "holder_count"]
+
+
+def symbol_interest(questions: DataFrame, stories: DataFrame, accepted: DataFrame, watch_log: DataFrame,
+                    holding_log: DataFrame, market: DataFrame) -> DataFrame:
+    """Per symbol and day: who asked about it, wrote about it, watched or bought it, and its market move.
+
+    ``questions`` has one row per message with the symbol it names; ``market`` one row per
+    symbol and date.  Days without a market row stay, with null moves.
+    """
+    told = (stories.join(accepted.where("accepted").select(*KEY), KEY, "left_semi")
+            .withColumn("ts", parse_story_time(F.col("datetime"))))
+    adds = valid_changes(watch_log, watch_checks()).where("op = 'add'")
+    buys = valid_changes(holding_log, holding_checks()).where("op = 'upsert'")
+    sources = [(questions, {"question_count": F.count("*"), "asker_count": F.countDistinct("chat_id")}),
+               (told, {"story_count": F.countDistinct("id")}),
+               (adds, {"watcher_count": F.countDistinct("user_id")}),
+               (buys, {"holder_count": F.countDistinct("user_id")})]
+    counted = [rows.where(~is_blank("symbol") & F.col("ts").isNotNull())
+               .groupBy(normalize_symbol("symbol").alias("symbol"), F.to_date("ts").alias("date"))
+               .agg(*[count.alias(name) for name, count in counts.items()]) for rows, counts in sources]
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted).groupBy("symbol", "date").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in INTEREST_COUNTS])
+    return days.join(market.select("symbol", "date", "pct_change", "volume_zscore"), ["symbol", "date"], "left")

@@ -116,6 +116,12 @@ def intraday_bars_by_minute(spark: SparkSession, data_dir: str, session_date: st
     return live.bars_by_minute(live_table_batch(spark, data_dir, session_date), session_date)
 
 
+def rolled_up_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole intraday feed as daily bars, marking those that the daily vendor delivered too."""
+    bars, _ = feed.decode_bars(read_table(spark, data_dir, "bar_feed"))
+    return live.roll_up_sessions(keep_last_arrival(bars), Warehouse(spark, data_dir).bars)
+
+
 def live_vs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     bar = live.latest_bar(live_table_batch(spark, data_dir))
     return live.live_vs_daily(bar, market.latest_daily(Warehouse(spark, data_dir).mart))

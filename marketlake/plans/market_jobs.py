@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import market, marts
-from marketlake.plans.warehouse import Warehouse
+from marketlake.plans.warehouse import TABLES, Warehouse
 from marketlake.plans.warehouse_sql import sql_round, with_more, with_warehouse
+from marketlake.session import new_run_dir
 
 
 def read_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,12 @@ def sector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).sector
 
 
+def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sector's mean RSI and change moved from one session to the next."""
+    root = new_run_dir(spark, "sector_rotation")
+    return market.sector_rotation(Warehouse(spark, data_dir).store(root, {"sector": TABLES["sector"]}).sector)
+
+
 SECTOR_DAILY_SQL = with_warehouse(f"""
 SELECT d.sector, f.date,
   {sql_round('avg(f.rsi_14)', 2)} AS avg_rsi,
