@@ -2,16 +2,16 @@
 
 A conversation is formatted once, turn by turn.  Every assistant turn is an
 example of its own: its context is all formatted text before it, and only its
-reply is trainable.  Examples point into the shared text, so a conversation of
-a thousand turns isn't stored a thousand times; :func:`render_examples` spells
-them out where a trainer wants whole strings.
+reply is trainable.  Examples are stored as places in the shared text, so a
+conversation of a thousand turns isn't stored a thousand times; readers spell
+them out one at a time, and :func:`render_examples` gives them as whole strings.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote_plus
 
 import pandas as pd
@@ -71,60 +71,91 @@ def format_turns(conversations: DataFrame, conv_col: str = "conv_id", turn_col:
                     F.when(target, F.col("end") - len(TURN_END)).alias("loss_end")))
 
 
-def render_examples(turns: DataFrame) -> DataFrame:
+def _read_examples(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Every turn in order; a trainable one with its example: all text up to its own end.
+
+    Yields ``conv_id, position, formatted, example, loss_start, loss_end``, the last
+    three null for turns that are only context.
+    """
+    current, text = None, ""  # the conversation's id in a tuple, as it may be null
+    for batch in batches:
+        for conv_id, position, formatted, loss_start, loss_end in batch.itertuples(index=False):
+            if current != (conv_id,):
+                current, text = (conv_id,), ""
+            text += formatted
+            if pd.isna(loss_start):
+                yield conv_id, position, formatted, None, None, None
+            else:
+                yield conv_id, position, formatted, text, int(loss_start), int(loss_end)
+
+
+def _map_in_order(turns: DataFrame, run: Callable, columns: str) -> DataFrame:
+    """Apply ``run`` to the turns as they follow each other, whole conversations at a time."""
+    return (turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+            .select(F.col("conv_id").cast("string"), "position", "formatted", "loss_start", "loss_end")
+            .mapInPandas(run, f"conv_id string, {columns}")
+            .withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType)))
+
+
+def render_examples(turns: DataFrame, batch_chars: int = 1 << 22) -> DataFrame:
     """Whole strings: ``conv_id, position, context, reply`` per assistant turn.
 
     The output repeats every turn in all later examples of its conversation, so
-    its size grows with the square of a conversation's length.
+    its size grows with the square of a conversation's length.  Examples leave a
+    task as soon as they hold ``batch_chars`` characters.
     """
-    examples = turns.where("loss_start is not null").select(
-        "conv_id", F.col("position").alias("example"), F.col("formatted").alias("reply"))
-    earlier = turns.select(F.col("conv_id").alias("of"), F.struct("position", "formatted").alias("turn"))
-    return (examples.join(earlier, examples["conv_id"].eqNullSafe(earlier["of"])
-                          & (F.col("turn.position") < F.col("example")), "left")
-            .groupBy("conv_id", "example").agg(F.first("reply").alias("reply"),
-                                               F.array_sort(F.collect_list("turn")).alias("before"))
-            .select("conv_id", F.col("example").alias("position"),
-                    F.array_join("before.formatted", "").alias("context"), "reply"))
+    names = ["conv_id", "position", "context", "reply"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done, chars = [], 0
+        for conv_id, position, formatted, example, _, _ in _read_examples(batches):
+            if example is None:
+                continue
+            done.append((conv_id, position, example[:len(example) - len(formatted)], formatted))
+            chars += len(example)
+            if chars >= batch_chars:
+                yield pd.DataFrame(done, columns=names)
+                done, chars = [], 0
+        yield pd.DataFrame(done, columns=names)
+
+    return _map_in_order(turns, run, "position int, context string, reply string")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Read formatted turns back and digest each conversation.
+    """Read formatted turns and their examples back and digest each conversation.
 
     ``turns_sha256`` covers role, newline, text, newline per turn, ``loss_sha256``
-    all trainable text with nothing between.  Turns stream by in order, so a
-    conversation of any length needs the memory of one batch.
+    what the loss mask of every example leaves trainable, with nothing between.
+    Examples are spelled out one at a time, so a task holds one conversation's text.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None  # the conversation's id in a tuple, as it may be null
+        current, state, done = None, None, []
 
         def row() -> tuple:
             every, loss, n_turns, loss_chars, chars = state
             return current[0], n_turns, every.hexdigest(), loss_chars, loss.hexdigest(), chars
 
-        for batch in batches:
-            done = []
-            for conv_id, formatted, start, loss_start, loss_end in batch.itertuples(index=False):
-                if current != (conv_id,):
-                    if current is not None:
-                        done.append(row())
-                    current, state = (conv_id,), [hashlib.sha256(), hashlib.sha256(), 0, 0, 0]
-                role, _, body = formatted[2:].partition("|>")
-                text = unescape_controls(body.removesuffix(TURN_END))
-                state[0].update(f"{unquote_plus(role)}\n{text}\n".encode())
-                state[2] += 1
-                if not pd.isna(loss_start):
-                    trained = unescape_controls(formatted[int(loss_start - start):int(loss_end - start)])
-                    state[1].update(trained.encode())
-                    state[3] += len(trained)
-                state[4] += len(formatted)
-            yield pd.DataFrame(done, columns=names)
+        for conv_id, _, formatted, example, loss_start, loss_end in _read_examples(batches):
+            if current != (conv_id,):
+                if current is not None:
+                    done.append(row())
+                current, state = (conv_id,), [hashlib.sha256(), hashlib.sha256(), 0, 0, 0]
+                if len(done) == 1000:
+                    yield pd.DataFrame(done, columns=names)
+                    done = []
+            role, _, body = formatted[2:].partition("|>")
+            text = unescape_controls(body.removesuffix(TURN_END))
+            state[0].update(f"{unquote_plus(role)}\n{text}\n".encode())
+            state[2] += 1
+            if example is not None:
+                trained = unescape_controls(example[loss_start:loss_end])
+                state[1].update(trained.encode())
+                state[3] += len(trained)
+            state[4] += len(formatted)
         if current is not None:
-            yield pd.DataFrame([row()], columns=names)
+            done.append(row())
+        yield pd.DataFrame(done, columns=names)
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    return (turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-            .select(F.col("conv_id").cast("string"), "formatted", "start", "loss_start", "loss_end")
-            .mapInPandas(run, "conv_id string, n_turns long, turns_sha256 string, loss_chars long,"
-                              " loss_sha256 string, formatted_chars long")
-            .withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType)))
+    return _map_in_order(turns, run, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+                                     " formatted_chars long")

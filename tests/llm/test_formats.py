@@ -6,6 +6,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketlake.llm import chat, fixity, pages, tokenization
 from marketlake.llm.jobs import rank_file
@@ -60,6 +61,17 @@ def test_each_reply_is_an_example_with_all_earlier_turns(spark):
         assert text[row.loss_start:row.loss_end] in ("r", "t")
 
 
+def test_digests_read_what_each_example_trains(spark):
+    # The mask of the second reply is moved onto its context: only an example that holds it can show that.
+    turns = [(1, 0, "user", "question"), (1, 1, "assistant", "r"), (1, 2, "user", "s"), (1, 3, "assistant", "t")]
+    made = chat.format_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    start = len("<|user|>")
+    moved = made.withColumns({"loss_start": F.expr(f"if(position = 3, {start}, loss_start)"),
+                              "loss_end": F.expr(f"if(position = 3, {start + len('question')}, loss_end)")})
+    (row,) = chat.conversation_digests(moved).collect()
+    assert row.loss_sha256 == hashlib.sha256(b"rquestion").hexdigest() and row.loss_chars == 9
+
+
 @settings(max_examples=300, deadline=None)
 @given(CONTROL_TEXT)
 def test_escaping_is_reversible(text):
