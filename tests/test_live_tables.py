@@ -16,6 +16,7 @@ import pytest
 
 from marketlake import schemas
 from marketlake.operators import live
+from marketlake.plans import live_jobs
 from marketlake.streaming import intraday
 from marketlake.streaming.merged import KEPT, MergedTable
 
@@ -92,6 +93,18 @@ def test_history_and_live_table_share_all_bars(spark, tmp_path, feed):
     assert tables.read().count() == len(current)
 
 
+def test_a_waiting_feed_is_merged_in_batches_of_many_files(spark, tmp_path):
+    rows = messages()
+    os.makedirs(tmp_path / "bar_feed.parquet")
+    for i in range(0, len(rows), 20):
+        land(tmp_path / "bar_feed.parquet", rows[i:i + 20], i)
+    jobs = {"history": (live_jobs.intraday_history, lambda d: d < SESSION)}
+    for name, (job, keep) in jobs.items():
+        found = job(spark, str(tmp_path), SESSION, str(tmp_path / name)).collect()
+        assert {(r.symbol, r.timestamp): (r.open, r.close, r.volume) for r in found} == last_bars(rows, keep)
+        assert len(os.listdir(tmp_path / name / "rejects")) == 1
+
+
 def test_views_end_with_the_rows_of_the_batch_forms(spark, tmp_path, feed):
     rows, run = feed
     bars = [(s, t, *(None if v is None else float(v) for v in (o, 120, 1, c)), n, None, 1)
