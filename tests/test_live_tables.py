@@ -17,6 +17,7 @@ import pytest
 from marketlake import schemas
 from marketlake.operators import live
 from marketlake.plans import live_jobs
+from marketlake.plans.accounts import Accounts
 from marketlake.streaming import intraday
 from marketlake.streaming.merged import KEPT, MergedTable
 
@@ -105,6 +106,20 @@ def test_a_waiting_feed_is_merged_in_batches_of_many_files(spark, tmp_path):
         assert len(os.listdir(tmp_path / name / "rejects")) == 1
 
 
+def test_alerts_of_a_waiting_feed_come_in_one_batch(spark, tmp_path, sf0001):
+    for name in os.listdir(sf0001):
+        if name != "bar_feed.parquet":
+            os.symlink(os.path.join(sf0001, name), tmp_path / name)
+    os.makedirs(tmp_path / "bar_feed.parquet")
+    feed = pd.read_parquet(os.path.join(sf0001, "bar_feed.parquet"))
+    for i in range(4):
+        feed[i::4].to_parquet(tmp_path / "bar_feed.parquet" / f"{i}.parquet", index=False)
+    got = live_jobs.live_move_alerts(spark, str(tmp_path), SESSION, str(tmp_path / "out"))
+    want = live.session_moves(live_jobs.live_table_batch(spark, sf0001), Accounts(spark, sf0001).move_watchers)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert len(os.listdir(tmp_path / "out" / "rejects")) == 1
+
+
 def test_views_end_with_the_rows_of_the_batch_forms(spark, tmp_path, feed):
     rows, run = feed
     bars = [(s, t, *(None if v is None else float(v) for v in (o, 120, 1, c)), n, None, 1)
