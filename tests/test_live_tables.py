@@ -99,7 +99,7 @@ def test_a_waiting_feed_is_merged_in_batches_of_many_files(spark, tmp_path):
     os.makedirs(tmp_path / "bar_feed.parquet")
     for i in range(0, len(rows), 20):
         land(tmp_path / "bar_feed.parquet", rows[i:i + 20], i)
-    jobs = {"history": (live_jobs.intraday_history, lambda d: d < SESSION)}
+    jobs = {"history": (live_jobs.intraday_history, lambda d: d < SESSION), "live": (live_jobs.intraday_upsert, lambda d: d == SESSION)}
     for name, (job, keep) in jobs.items():
         found = job(spark, str(tmp_path), SESSION, str(tmp_path / name)).collect()
         assert {(r.symbol, r.timestamp): (r.open, r.close, r.volume) for r in found} == last_bars(rows, keep)
