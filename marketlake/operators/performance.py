@@ -85,6 +85,10 @@ def _deviation(days: str) -> Column:
     return F.aggregate(days, start, step, lambda seen: F.sqrt(seen.squares / seen.n))
 
 
+#: Sessions that are summed side by side in one row, which takes far less memory than a row for each.
+SPAN = 16
+
+
 def portfolio_risk(positions: DataFrame, market: DataFrame, tail: int = 20) -> DataFrame:
     """Per user: what today's positions would have gained or lost on every past session.
 
@@ -94,17 +98,24 @@ def portfolio_risk(positions: DataFrame, market: DataFrame, tail: int = 20) -> D
     """
     totals = (positions.groupBy("user_id").agg(F.sum(F.col("value").cast(CENTS)).cast("double").alias("total_value"))
               .where("total_value > 0"))
-    calendar = market.agg(F.collect_set("date").alias("sessions"))
-    moves = (positions.select("user_id", "symbol", "value")
-             .join(market.where("pct_change is not null").select("symbol", "date", "pct_change"), "symbol")
-             .groupBy("user_id", "date")
-             .agg((F.sum(exact_product("value", "pct_change")).cast("double") / 100).alias("change"))
-             .groupBy("user_id").agg(F.collect_list(F.struct("change", "date")).alias("moved")))
-    still = F.transform(F.array_except("sessions", F.coalesce("moved.date", F.array().cast("array<date>"))),
-                        lambda d: F.struct(F.lit(0.0).alias("change"), d.alias("date")))
-    users = (totals.join(moves, "user_id", "left").join(F.broadcast(calendar))
-             .withColumn("days", F.array_sort(F.when(F.col("moved").isNull(), still).otherwise(F.concat("moved", still))))
-             .select("user_id", "total_value", "days", F.size("days").alias("n")))
+    calendar = market.agg(F.array_sort(F.collect_set("date")).alias("sessions"))
+    sessions = calendar.select(F.posexplode("sessions").alias("session", "date"))
+    span, slot = (F.col("session") / SPAN).cast("int").alias("span"), F.col("session") % SPAN
+    spans = (market.join(F.broadcast(sessions), "date").groupBy("symbol", span)
+             .agg(F.array(*[F.max(F.when(slot == n, F.col("pct_change"))) for n in range(SPAN)]).alias("moves")))
+    moved = [F.coalesce(F.sum(F.col("gains")[n]).cast("double") / 100, F.lit(0.0)) for n in range(SPAN)]
+    users = (positions.select("user_id", "symbol", "value").join(spans, "symbol")
+             .select("user_id", "span", F.transform("moves", lambda move: exact_product("value", move)).alias("gains"))
+             .groupBy("user_id", "span").agg(F.array(*moved).alias("changes"))
+             .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("span", "changes"))).alias("moved")))
+
+    def day(date: Column, session: Column) -> Column:
+        change = F.get(F.try_element_at("moved", (session / SPAN).cast("int")), session % SPAN)
+        return F.struct(F.coalesce(change, F.lit(0.0)).alias("change"), date.alias("date"))
+
+    users = (totals.join(users, "user_id", "left").join(F.broadcast(calendar))
+             .select("user_id", "total_value", F.array_sort(F.transform("sessions", day)).alias("days"),
+                     F.size("sessions").alias("n")))
     kth = F.ceil(F.col("n") / tail).cast("int")
     return users.select(
         "user_id", "total_value", F.col("days")[0].date.alias("worst_date"), F.col("days")[0].change.alias("worst_change"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 import statistics
 
 from marketlake import schemas
@@ -92,6 +93,14 @@ def test_risk_counts_every_session(spark):
         assert math.isclose(row.volatility_pct, statistics.pstdev(c for c, _ in changes) / total * 100, abs_tol=1e-9)
 
 
+def test_risk_sums_many_sessions_in_one_row(spark):
+    positions = spark.createDataFrame([("ann", "A", 5.0)], "user_id string, symbol string, value double")
+    table = spark.createDataFrame([("A", FIRST, 1.0)], "symbol string, date date, pct_change double")
+    plan = performance.portfolio_risk(positions, table)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[user_id#\d+, span#\d+\]", plan)
+    assert not re.search(r"Aggregate \[user_id#\d+, date#\d+\]", plan)  # its groups would fill a task's memory
+
+
 def _marts(landed, tickers):
     fact = marts.stage_metrics(ind.stamp(ind.indicators(normalize_bars(landed, tickers))))
     return marts.context_mart(fact, tickers)
