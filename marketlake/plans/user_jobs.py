@@ -12,6 +12,7 @@ from marketlake.operators import alerts as al
 from marketlake.operators import ledger
 from marketlake.operators import portfolio as pf
 from marketlake.plans.accounts import Accounts
+from marketlake.plans.warehouse import TABLES
 from marketlake.session import new_run_dir
 from marketlake.sources.lake import VersionedTable
 
@@ -203,6 +204,7 @@ def note_urgency(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, ranks of holdings, watchlist, notes and alerts."""
     acc = Accounts(spark, data_dir)
+    acc.wh.store(acc.root, {"fact": TABLES["fact"]})  # latest prices and trends both start from it
     return ledger.ordered_listings(acc.holdings, acc.watchlist, acc.notes, acc.fresh_alerts)
 
 

@@ -10,7 +10,8 @@ import json
 
 from marketlake import schemas
 from marketlake.operators import ledger, market, marts, news
-from marketlake.plans import daily_jobs, dashboard_jobs, quote_jobs
+from marketlake.plans import daily_jobs, dashboard_jobs, quote_jobs, user_jobs
+from marketlake.sources.lake import VersionedTable
 
 OLD, LAST = dt.date(2024, 1, 4), dt.date(2024, 1, 5)
 NOON = dt.datetime(2024, 1, 5, 12)
@@ -62,6 +63,19 @@ def test_listings_follow_their_own_order(spark):
     assert some["u", "notes"] == ["1", "3"] and some["u", "alerts"] == ["d", "b", "e", "a"]
 
 
+def test_listings_read_daily_bars_once(spark, sf0001, monkeypatch):
+    plans, write = {}, VersionedTable.write
+
+    def noted(table, df):
+        plans[table.path.rpartition("/")[2]] = df._jdf.queryExecution().analyzed().toString()
+        return write(table, df)
+
+    monkeypatch.setattr(VersionedTable, "write", noted)
+    user_jobs.ordered_listings(spark, sf0001)
+    assert {"prices", "trends"} < plans.keys()
+    assert [name for name, plan in plans.items() if "landed_at" in plan] == ["fct_daily_stock_metrics"]
+
+
 def test_stories_keep_their_first_place_and_fall_back_to_the_feed(spark):
     arrived = [(1, "fallback", 0, "x"), (1, "primary", 2, "x"), (1, "primary", 1, "y"), (1, "fallback", 1, "z"), (2, "fallback", 5, "x")]
     got = {(r.request_id, r.position): (r.id, r.feed, r.arrival) for r in news.dedupe_stories(
