@@ -197,25 +197,24 @@ NOTE_COLUMNS = ["user_id", "note_id", "symbol", "note_type", "note_title", "note
                 "review_date", "created_at", "updated_at"]
 
 
-def _live_notes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _live_notes(batches: Iterator[pd.DataFrame], batch_rows: int = 10_000) -> Iterator[pd.DataFrame]:
     """Each user's notes at the end of the log: id, creation time, deciding change.
 
     Changes arrive by user in ``seq`` order.  A new note takes the user's largest
     id plus one, so ``order`` always ends with the largest id once deleted ones
-    are taken off.
+    are taken off.  Most users have few notes, so those of many leave together.
     """
     columns = ["user_id", "note_id", "created_at", "change"]
-    user, notes, order = None, {}, []
-
-    def finished() -> pd.DataFrame:
-        return pd.DataFrame([(user, i, *v) for i, v in notes.items()], columns=columns)
+    user, notes, order, done = None, {}, [], []
 
     for batch in batches:
         for who, op, is_new, note_id, ts, change in batch.itertuples(index=False):
             if who != user:
-                if notes:
-                    yield finished()
+                done += [(user, i, *v) for i, v in notes.items()]
                 user, notes, order = who, {}, []
+                if len(done) >= batch_rows:
+                    yield pd.DataFrame(done, columns=columns)
+                    done = []
             if op == "delete":
                 notes.pop(note_id, None)
             elif is_new:
@@ -225,8 +224,8 @@ def _live_notes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 notes[order[-1]] = (ts, change)
             elif note_id in notes:
                 notes[note_id] = (notes[note_id][0], change)
-    if notes:
-        yield finished()
+    done += [(user, i, *v) for i, v in notes.items()]
+    yield pd.DataFrame(done, columns=columns)
 
 
 def merge_notes(note_log: DataFrame) -> DataFrame:

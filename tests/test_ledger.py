@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from marketlake.operators import ledger
@@ -117,3 +118,10 @@ def test_notes_digest_falls_back_to_any_type(spark):
     out = {r.symbol: r for r in ledger.notes_digest(df).collect()}
     assert out["A"].note_count == 3 and out["A"].latest_thesis == "t1"
     assert out["B"].latest_thesis == "e1" and out["B"].latest_exit == "e1"
+
+
+def test_notes_of_many_users_leave_together():
+    changes = pd.DataFrame([(f"u{i}", "upsert", True, 0, ts(i), i) for i in range(50)],
+                           columns=["user_id", "op", "is_new", "note_id", "ts", "change"])
+    assert [len(frame) for frame in ledger._live_notes(iter([changes]))] == [50]
+    assert [len(frame) for frame in ledger._live_notes(iter([changes]), batch_rows=20)] == [20, 20, 10]
