@@ -3,12 +3,13 @@
 1. Each document's set of word shingles gets a MinHash signature.  Documents with
    equal sets stand behind one of them.
 2. Signatures are cut into bands; documents that agree on a band share a bucket.
-   The first pivot of a bucket meets all its other documents.  What they share
-   with it bounds what they share with each other, which rules out most other
-   pairs (see :func:`pivot_bound`).  Then a few more pivots at a time are paired
-   with the documents not yet connected to them, until no possible link is left.
-3. Pairs compare their signatures batch by batch.  A pair is dropped as soon as
-   the posterior chance that it reaches the threshold is below a miss probability.
+   The first pivot of a bucket, a document in the middle of its near copies, is
+   compared with all others there.  What they share with it bounds what they share
+   with each other, which rules out most other pairs (see :func:`pivot_bound`).
+   Then a few more pivots at a time are paired with the documents not yet connected
+   to them, until no possible link is left.
+3. These pairs compare their signatures batch by batch.  A pair is dropped as soon
+   as the posterior chance that it reaches the threshold is below a miss probability.
 4. Survivors are verified on their full texts, and links become components.
 """
 
@@ -20,7 +21,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import materialize, small_batches, text_or_empty
@@ -31,8 +32,6 @@ BANDS, ROWS = 28, 5
 HASHES = BANDS * ROWS
 MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 BATCH = 20
-#: Documents that may be this similar to a bucket's first pivot are compared with it in full.
-MEASURED = 0.5
 #: Shingles in more than this share of a pivot's group count as the pivot's own.
 COMMON = 0.1
 #: Candidate pairs, as ids, that are broadcast to the texts; more are shuffled with them.
@@ -116,15 +115,18 @@ def buckets(nodes: DataFrame) -> DataFrame:
     """``bucket, node, luck, size, first`` for all buckets of two or more nodes.
 
     A bucket is a band's number and its part of the signature, hashed.  ``first``
-    is the node with the least luck.
+    is the node that meets the most others in all its buckets.  It has the least
+    edits of its near copies, so most that have a link at all are linked with it.
     """
     width = 2 * ROWS
     bands = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)]
-    places = nodes.select("node", F.explode(F.array(*bands)).alias("bucket")).withColumn("luck", luck())
-    shared = materialize(places.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min(F.struct("luck", "node")).alias("least"))
-        .where("size > 1").select("bucket", "size", F.col("least.node").alias("first")), "shared-buckets")
-    return materialize(places.join(shared, "bucket"), "bucket-members")
+    places = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    shared = materialize(places.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
+    members = materialize(places.join(shared, "bucket").withColumn("luck", luck()), "shared-places")
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    firsts = (members.join(met, "node").groupBy("bucket")
+              .agg(F.max(F.struct("met", "luck", "node"))["node"].alias("first")))
+    return materialize(members.join(firsts, "bucket"), "bucket-members")
 
 
 def pivot_bound(both: Column, sizes: Column, percent: int) -> Column:
@@ -138,14 +140,20 @@ def pivot_bound(both: Column, sizes: Column, percent: int) -> Column:
     return F.coalesce((100 + percent) * both >= percent * sizes, F.lit(True))
 
 
-def add_measures(members: DataFrame, measures: DataFrame) -> DataFrame:
+def add_measures(members: DataFrame, measures: DataFrame, percent: int) -> DataFrame:
     """Buckets with what each node shares with the first pivot, and buckets of rare shingles.
 
     The pivot is edited too and lacks shingles that most of its group has, so those
     count as the pivot's.  A bucket of the second kind holds the nodes that share
     one of the others.  It has no ``first``, as none of them has met the rest yet.
+
+    Nodes that :func:`pivot_bound` rules out even with the smallest of their bucket
+    are left out, if all others there were measured.  A node that needs k of the
+    rare shingles for a link is not placed by its k - 1 most frequent ones: nodes
+    that share k of them also share one of the rest.
     """
-    groups = (measures.groupBy("pivot").agg(F.count("*").alias("measured"), F.every("linked").alias("settled"))
+    groups = (measures.groupBy("pivot").agg(F.count("*").alias("measured"), F.min("n").alias("least_n"),
+                                            F.every("linked").alias("settled"))
               .where("not settled").drop("settled"))
     extra = materialize(measures.join(groups, "pivot").select(
         "pivot", "node", "linked", "measured", F.explode("extra").alias("shingle")), "extra-shingles")
@@ -154,13 +162,23 @@ def add_measures(members: DataFrame, measures: DataFrame) -> DataFrame:
         F.every("linked").alias("settled")).where("size > 1 and (common or not settled)"))
     shared = materialize(extra.drop("linked", "measured").join(counts, ["pivot", "shingle"]), "shared-shingles")
     common = shared.where("common").groupBy("pivot", "node").agg(F.count("*").alias("more"))
-    known = (measures.join(common, ["pivot", "node"], "left")
-             .groupBy(F.col("pivot").alias("first"), "node")
-             .agg(F.min("n").alias("n"), F.max(F.col("both") + F.coalesce("more", F.lit(0))).alias("both")))
-    by_shingle = shared.where("not common").select(
-        F.xxhash64("pivot", "shingle").alias("bucket"), "node", luck().alias("luck"), "size")
-    return materialize(members.join(known, ["first", "node"], "left")
-                       .unionByName(by_shingle, allowMissingColumns=True), "measured-members")
+    known = materialize(measures.join(common, ["pivot", "node"], "left").groupBy("pivot", "node").agg(
+        F.min("n").alias("n"), F.max(F.col("both") + F.coalesce("more", F.lit(0))).alias("both")), "known-overlaps")
+
+    of_node = Window.partitionBy("pivot", "node")
+    lacking = F.ceil(percent * (F.col("n") + F.col("least_n")) / (100 + percent)) - F.col("both")
+    by_shingle = (shared.where("not common").join(known, ["pivot", "node"]).join(groups, "pivot")
+                  .withColumn("rare", F.count("*").over(of_node))
+                  .withColumn("place", F.row_number().over(of_node.orderBy("size", "shingle")))
+                  .where(F.col("place") <= F.col("rare") - F.greatest(lacking, F.lit(1)) + 1)
+                  .select(F.xxhash64("pivot", "shingle").alias("bucket"), "node", luck().alias("luck"), "size",
+                          "n", (F.col("both") + F.col("rare")).alias("both")))
+
+    placed = members.where("node <> first").join(known.withColumnRenamed("pivot", "first"), ["first", "node"], "left")
+    least = placed.groupBy("bucket").agg(F.when(F.every(F.col("n").isNotNull()), F.min("n")).alias("least_n"))
+    open_members = placed.join(least, "bucket").where(
+        pivot_bound(F.col("both"), F.col("n") + F.col("least_n"), percent)).drop("least_n")
+    return materialize(open_members.unionByName(by_shingle, allowMissingColumns=True), "measured-members")
 
 
 def later_pairs(members: DataFrame, stars: DataFrame, done: int, upto: int, percent: int) -> DataFrame:
@@ -169,25 +187,39 @@ def later_pairs(members: DataFrame, stars: DataFrame, done: int, upto: int, perc
     In a bucket of n nodes, those with a luck below ``upto / n`` become pivots,
     about ``upto`` of them; those below ``done / n`` already were, and have met
     all others.  Once ``upto`` reaches n, all pairs across groups that
-    :func:`pivot_bound` leaves open are tested.  A node leaves a bucket early only
-    if all others there were measured and the bound rules out even the smallest.
+    :func:`pivot_bound` leaves open are tested.
+
+    Most nodes of a bucket soon belong to one component.  They only meet the nodes
+    outside it, and only stay if their sizes allow a link with one of those.
     """
     is_first = F.coalesce(F.col("node") == F.col("first"), F.lit(False))
-    open_buckets = members.where(F.col("size") > done).join(stars, "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
-    mixed = (open_buckets.groupBy("bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"),
-        F.when(F.every(is_first | F.col("n").isNotNull()), F.min("n")).alias("least_n"))
-             .where("low <> high").select("bucket", "least_n"))
-    left = open_buckets.join(mixed, "bucket").where(
-        (F.col("luck") >= done / F.col("size")) & ~is_first
-        & pivot_bound(F.col("both"), F.col("n") + F.col("least_n"), percent))
-    is_pivot = F.col("luck") < upto / F.col("size")
-    pivots = left.where(is_pivot).select("bucket", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"),
-                                         F.col("n").alias("pivot_n"), F.col("both").alias("pivot_both"))
-    return (pivots.join(left.withColumn("is_pivot", is_pivot), "bucket")
+    # Room is the size of the largest set that the node can be linked with, see pivot_bound.
+    # A node that was not measured can be linked with any.
+    room = F.coalesce((100 + percent) * F.col("both") / percent - F.col("n"), F.lit(float("inf")))
+    waiting = materialize(
+        members.where((F.col("luck") >= done / F.col("size")) & ~is_first).join(stars, "node", "left").select(
+            "bucket", "node", "n", "both", F.coalesce("root", "node").alias("root"),
+            (F.col("luck") < upto / F.col("size")).alias("is_pivot"), room.alias("room"),
+            F.coalesce("n", F.lit(float("-inf"))).alias("least")), "waiting-members")
+    held = waiting.groupBy("bucket", "root").agg(
+        F.count("*").alias("held"), F.max("room").alias("room"), F.min("least").alias("least"))
+    outside = F.col("place") > 1
+    mixed = (held.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("held"), "root")))
+             .groupBy("bucket").agg(F.max(F.when(~outside, F.col("root"))).alias("main"),
+                                    F.max(F.when(outside, F.col("room"))).alias("most_room"),
+                                    F.min(F.when(outside, F.col("least"))).alias("least_n"))
+             .where("most_room is not null"))
+    fits = (F.col("least") <= F.col("most_room")) & (F.col("room") >= F.col("least_n"))
+    side = F.when(F.col("root") == F.col("main"), "main").when(F.col("is_pivot"), "pivot").otherwise("other")
+    left = waiting.join(mixed, "bucket").withColumn("side", side).where((F.col("side") != "main") | fits)
+    meets = F.when(F.col("side") == "main", F.array(F.lit("other"))).otherwise(
+        F.array(F.lit("main"), F.lit("pivot"), F.lit("other")))
+    pivots = left.where("is_pivot").select("bucket", F.explode(meets).alias("side"), F.col("node").alias("pivot"),
+                                           F.col("root").alias("pivot_root"), F.col("n").alias("pivot_n"),
+                                           F.col("both").alias("pivot_both"))
+    return (pivots.join(left, ["bucket", "side"])
             .where((F.col("root") != F.col("pivot_root"))
-                   & (~F.col("is_pivot") | (F.col("pivot") < F.col("node")))
+                   & ((F.col("side") != "pivot") | (F.col("pivot") < F.col("node")))
                    & pivot_bound(F.least("both", "pivot_both"), F.col("n") + F.col("pivot_n"), percent))
             .select("pivot", "node").distinct())
 
@@ -261,7 +293,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
     members = buckets(nodes)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
 
-    def likely(pairs: DataFrame, threshold: float) -> DataFrame:
+    def likely(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs, "candidate-pairs")
 
         def signed(side: str) -> DataFrame:
@@ -269,20 +301,21 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss
             return nodes.toDF(side, f"{side}_signature").join(pairs.select(side).distinct(), side, "left_semi")
 
         return materialize(pairs.join(signed("pivot"), "pivot").join(signed("node"), "node")
-                           .where(plausible(F.col("pivot_signature"), F.col("node_signature"), threshold, miss))
+                           .where(plausible(F.col("pivot_signature"), F.col("node_signature"), percent / 100, miss))
                            .select("pivot", "node"), "likely-pairs")
 
     def links(comparisons: DataFrame) -> DataFrame:
         return comparisons.where("linked").select("node", F.col("pivot").alias("root"))
 
-    first_pairs = members.where("node <> first").select(F.col("first").alias("pivot"), "node").distinct()
-    measures = materialize(compared(likely(first_pairs, MEASURED), texts, shingle_words, percent), "measures")
+    first_pairs = materialize(members.where("node <> first").select(F.col("first").alias("pivot"), "node").distinct(),
+                              "first-pairs")
+    measures = materialize(compared(first_pairs, texts, shingle_words, percent), "measures")
     stars = connect(links(measures))
-    members = add_measures(members, measures)
+    members = add_measures(members, measures, percent)
     largest = members.agg(F.max("size")).first()[0] or 0
     done, upto = 0, 4
     while done < largest:
-        pairs = likely(later_pairs(members, stars, done, upto, percent), percent / 100)
+        pairs = likely(later_pairs(members, stars, done, upto, percent))
         if not pairs.isEmpty():
             found = materialize(links(compared(pairs, texts, shingle_words, percent)), "links")
             if not found.isEmpty():

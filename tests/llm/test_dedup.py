@@ -99,6 +99,28 @@ def test_near_groups_of_edited_copies_equal_brute_force(spark):
     assert {r[0]: tuple(r[1:]) for r in near_dedup.near_groups(docs, shingle_words=2).collect()} == want
 
 
+def test_pairs_of_near_copies_grow_no_faster_than_their_group(spark, monkeypatch):
+    # Copies of one text with up to a fifth of the words edited: the least edited ones settle the rest.
+    rng = random.Random(3)
+    texts = [(0, " ".join(f"b{i}" for i in range(150)))]
+    for row in range(1, 400):
+        edits = set(rng.sample(range(150), row % 30))
+        texts.append((row, " ".join(f"e{row}-{i}" if i in edits else f"b{i}" for i in range(150))))
+    counts, later_pairs = [], near_dedup.later_pairs
+
+    def counted(*args):
+        pairs = later_pairs(*args)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dedup, "later_pairs", counted)
+    groups = near_dedup.near_groups(spark.createDataFrame(rows(texts), SCHEMA), shingle_words=2).collect()
+    base = shingles(texts[0][1], 2)
+    near = {i for i, t in texts if 100 * len(base & shingles(t, 2)) >= 80 * len(base | shingles(t, 2))}
+    assert {r.doc_id for r in groups if r.component_id == 0} == near
+    assert sum(counts) < len(texts)
+
+
 def test_measured_nodes_still_meet_unmeasured_ones(spark):
     # Node 1 is the first pivot; nodes 2 and 5 share too little with it to be linked through it alone.
     members = spark.createDataFrame(
